@@ -17,14 +17,16 @@ from turnstats.sources.tables import read_game_moves, read_player_pages
 class Games:
     """Move-log views: validated rows, participation, summaries and outcomes."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, keys=quality.LOAD_KEYS):
+    def __init__(self, spark: SparkSession, data_dir: str, keys=quality.LOAD_KEYS, staged: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.keys = tuple(keys)
+        self._staged = staged
 
     @cached_property
     def staged(self) -> DataFrame:
-        return read_game_moves(self.spark, self.data_dir)
+        """The staged move log, or the rows given instead of it."""
+        return self._staged if self._staged is not None else read_game_moves(self.spark, self.data_dir)
 
     @cached_property
     def marked(self) -> DataFrame:
