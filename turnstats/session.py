@@ -8,6 +8,7 @@ from `spark-submit` and its settings win.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -43,9 +44,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs depend on."""
+    """Set the runtime SQL settings the jobs depend on, and make this package
+    importable by Python workers."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Distribute this package to the executors' Python workers, once per application.
+
+    Pandas functions, stateful stream functions and the feed data source run
+    in Python workers, which import them from this package.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="turnstats-package-")
+    archive = shutil.make_archive(
+        os.path.join(archive_dir, "turnstats"), "zip", root_dir=os.path.dirname(package_dir), base_dir="turnstats"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
 
 
 def shared_dir(spark: SparkSession) -> str:
