@@ -26,11 +26,18 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "16g"
+) -> SparkSession:
+    """Create (or reuse) a session with the job settings applied.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    of the whole "cluster".
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName("turnstats")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
