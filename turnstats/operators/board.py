@@ -84,36 +84,40 @@ def _lines_of_cell() -> F.Column:
     )
 
 
-def completed_lines(board: DataFrame) -> DataFrame:
-    """Every line a single player fills, with the move that completes it."""
+def line_stats(board: DataFrame) -> DataFrame:
+    """Per game and line: cells filled, and whether one player fills all four."""
     cells = board.select("game_id", "player_id", "move_number", F.explode(_lines_of_cell()).alias("line"))
-    return (
-        cells.groupBy("game_id", "line")
-        .agg(
-            F.count(F.lit(1)).alias("cells"),
-            F.count("player_id").alias("owned"),
-            F.min("player_id").alias("player_id"),
-            F.max("player_id").alias("_other"),
-            F.max("move_number").alias("completed_at"),
-        )
-        .filter((F.col("cells") == GRID_SIZE) & (F.col("owned") == GRID_SIZE) & (F.col("player_id") == F.col("_other")))
-        .select("game_id", "line", "player_id", "completed_at")
+    stats = cells.groupBy("game_id", "line").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count("player_id").alias("owned"),
+        F.min("player_id").alias("player_id"),
+        F.max("player_id").alias("_other"),
+        F.max("move_number").alias("completed_at"),
     )
+    complete = (F.col("cells") == GRID_SIZE) & (F.col("owned") == GRID_SIZE) & (F.col("player_id") == F.col("_other"))
+    return stats.withColumn("complete", complete)
+
+
+def completed_lines(board: DataFrame) -> DataFrame:
+    """Every line a single player fills, with the move that completes it."""
+    return line_stats(board).filter("complete").select("game_id", "line", "player_id", "completed_at")
 
 
 def declared_win_check(board: DataFrame, decided: DataFrame) -> DataFrame:
-    """Does each decided game's declared result agree with its replayed board?"""
-    moves = board.groupBy("game_id").agg(F.count(F.lit(1)).alias("board_moves"))
-    games = decided.select("game_id", "result", "concluding_player", "total_moves").join(moves, "game_id")
-    lines = completed_lines(board)
-    first = lines.groupBy("game_id").agg(F.min("completed_at").alias("first_line_move"))
-    holders = (
-        lines.select("game_id", F.col("player_id").alias("concluding_player"))
-        .distinct()
-        .withColumn("_holds", F.lit(True))
+    """Does each decided game's declared result agree with its replayed board?
+
+    The board is read once: every token lies on exactly one row line, so the
+    row lines' cell counts give the number of moves, and the same per-line
+    aggregate gives the first completed line and who holds lines.
+    """
+    lines = line_stats(board)
+    per_game = lines.groupBy("game_id").agg(
+        F.sum(F.when(F.col("line").startswith("r"), F.col("cells"))).alias("board_moves"),
+        F.min(F.when(F.col("complete"), F.col("completed_at"))).alias("first_line_move"),
+        F.collect_set(F.when(F.col("complete"), F.col("player_id"))).alias("_holders"),
     )
-    joined = games.join(first, "game_id", "left").join(holders, ["game_id", "concluding_player"], "left")
-    line_at_end = F.coalesce(F.col("_holds"), F.lit(False))
+    games = decided.select("game_id", "result", "concluding_player", "total_moves").join(per_game, "game_id")
+    line_at_end = F.coalesce(F.array_contains("_holders", F.col("concluding_player")), F.lit(False))
     consistent = F.coalesce(
         F.when(
             F.col("result") == "win",
@@ -124,7 +128,7 @@ def declared_win_check(board: DataFrame, decided: DataFrame) -> DataFrame:
         ),
         F.lit(False),
     )
-    return joined.select(
+    return games.select(
         "game_id",
         "result",
         "concluding_player",
