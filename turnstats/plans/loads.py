@@ -154,7 +154,9 @@ class LoadCommits:
 
     def __init__(self, wh: Warehouse, name: str = "games_incremental"):
         self.wh = wh
-        self.path = f"{wh.root}/_commits/{name}"
+        self.base = f"{wh.root}/incremental/{name}"
+        self.path = f"{self.base}/commits"
+        self.rows = f"{self.base}/rows"
 
     def committed(self) -> DataFrame:
         try:
@@ -178,29 +180,37 @@ class LoadCommits:
 def incremental_load_games(wh: Warehouse, moves: DataFrame, stop_after: int | None = None) -> int:
     """Load the staged log one load at a time, oldest first, committing each.
 
+    The pending part of the log is first laid out by load (one folder per
+    load), so each step reads only its own load. A step validates its load
+    and writes the load's prepared and error rows in one write under a fresh
+    attempt id; appending the commit row then makes them visible together.
     Loads at or before the last committed one are skipped, so a stopped run
     resumes with the next load and a re-run with no new load does nothing.
     `stop_after` ends the run after that many loads (to exercise restarts).
     Returns the number of loads committed by this run.
     """
     apply_job_conf(wh.spark)
-    wh.create()
+    spark = wh.spark
     commits = LoadCommits(wh)
     last = commits.last_committed()
-    pending = moves.select("create_timestamp").distinct()
+    pending = moves.select(*MOVE_COLUMNS)
     if last is not None:
         pending = pending.filter(F.col("create_timestamp") > F.lit(last))
+    layout = f"{commits.base}/pending-{new_load_id('layout')}"
+    key = F.date_format("create_timestamp", "yyyyMMddHHmmssSSSSSS")
+    pending.withColumn("load_key", key).repartition("load_key").write.partitionBy("load_key").parquet(layout)
+    layout_schema = pending.schema.add("load_key", T.StringType())
+    by_load = spark.read.schema(layout_schema).parquet(layout)
     # One row per load: the list of pending load times is small.
-    todo = [r[0] for r in pending.orderBy("create_timestamp").collect()]
+    todo = [tuple(r) for r in by_load.select("load_key", "create_timestamp").distinct().orderBy("create_timestamp").collect()]
     done = 0
-    for ts in todo:
+    for load_key, ts in todo:
         if stop_after is not None and done >= stop_after:
             break
         attempt = new_load_id("games")
-        one = moves.filter(F.col("create_timestamp") == F.lit(ts)).select(*MOVE_COLUMNS)
-        marked = quality.mark_moves(one).withColumn("load_id", F.lit(attempt))
-        wh.append("error.game_data", quality.rejected_moves(marked))
-        wh.append("prepared.game_data", quality.typed_moves(marked))
+        one = by_load.filter(F.col("load_key") == load_key).select(*MOVE_COLUMNS)
+        marked = quality.mark_moves(one)
+        marked.withColumn("load_id", F.lit(attempt)).write.parquet(f"{commits.rows}/attempt={attempt}")
         commits.commit(ts, attempt)
         done += 1
     return done
@@ -209,9 +219,13 @@ def incremental_load_games(wh: Warehouse, moves: DataFrame, stop_after: int | No
 def incremental_outputs(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """(prepared, error) rows of committed loads."""
     commits = LoadCommits(wh)
-    prepared = commits.visible(wh.spark.table("prepared.game_data")).select(*MOVE_COLUMNS)
-    error = commits.visible(wh.spark.table("error.game_data")).select(*MOVE_COLUMNS)
-    return prepared, error
+    try:
+        rows = wh.spark.read.parquet(commits.rows).drop("attempt")
+    except Exception:
+        empty = wh.spark.createDataFrame([], "game_id STRING").limit(0)
+        return empty, empty
+    visible = commits.visible(rows)
+    return quality.typed_moves(visible).drop("load_id"), quality.rejected_moves(visible).drop("load_id")
 
 
 # Games from raw CSV extracts ------------------------------------------------------
