@@ -12,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstats.session import shared_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from turnstats.session import cut_lineage
 
 
 def game_star_edges(pairs: DataFrame) -> DataFrame:
@@ -37,73 +31,81 @@ def game_star_edges(pairs: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """`id`, `component` (smallest id reachable) for every node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`id`, `component` (smallest id reachable) for every node of the undirected `src`, `dst` edges.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of
-    its label. Rounds grow with the logarithm of component diameter in
-    practice; the loop ends when no label changes.
+    Alternates two rewrites until the edges no longer change: link every larger
+    neighbour of a node to the node's smallest neighbour, then link every
+    smaller neighbour, and the node itself, to it. Each keeps the components
+    and shortens paths, so a component ends as a star around its smallest id
+    after a logarithmic number of rounds. The smallest neighbours are
+    materialised first, which lets adaptive execution split the join on a node
+    that has a large share of all edges.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.distinct())
-    labels = _cut(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offers = (
-            both.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("offer"))
+    links = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+    links = cut_lineage(links.filter(F.col("hi") != F.col("lo")).distinct())
+    seen = None
+    while True:
+        both = links.select(F.col("hi").alias("node"), F.col("lo").alias("near")).unionByName(
+            links.select(F.col("lo").alias("node"), F.col("hi").alias("near"))
         )
-        stepped = labels.join(offers, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+        roots = cut_lineage(both.groupBy("node").agg(F.min("near").alias("root")))
+        wide = (
+            both.filter(F.col("near") > F.col("node"))
+            .join(roots, "node")
+            .select(F.col("near").alias("hi"), F.least("root", "node").alias("lo"))
+            .distinct()
         )
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
+        wide = cut_lineage(wide)
+        roots = cut_lineage(wide.groupBy("hi").agg(F.min("lo").alias("root")))
+        narrow = wide.join(roots, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        links = cut_lineage(
+            narrow.filter(F.col("hi") != F.col("lo"))
+            .unionByName(roots.select("hi", F.col("root").alias("lo")))
+            .distinct()
         )
-        jumped = _cut(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        state = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
+        ).first()
+        if state == seen:
             break
-    return labels.withColumnRenamed("label", "component")
+        seen = state
+    centres = links.select(F.col("lo").alias("id")).distinct()
+    return links.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionByName(
+        centres.select("id", F.col("id").alias("component"))
+    )
 
 
 def player_components(pairs: DataFrame) -> DataFrame:
     """Every non-NULL player with its component (smallest id) and component size."""
     nodes = pairs.filter(F.col("player_id").isNotNull()).select(F.col("player_id").alias("id")).distinct()
-    comps = connected_components(nodes, game_star_edges(pairs))
+    linked = connected_components(game_star_edges(pairs))
+    comps = nodes.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(F.col("id").alias("player_id"), "component", "size")
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank of a weighted directed graph given as `src`, `dst`, `weight`.
 
     Dangling nodes spread their rank evenly over all nodes; ranks sum to 1.
-    Iterates until the L1 change of a round falls below `tol`.
+    Iterates until the L1 change of a round falls below `tol`; every round
+    shrinks that change by the damping factor at least, so the loop ends.
     """
     spark = edges.sparkSession
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = _cut(
+    norm = cut_lineage(
         edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
     nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    nodes = _cut(nodes.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
+    nodes = cut_lineage(nodes.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
                  .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "player_id STRING, rank DOUBLE")
-    ranks = _cut(nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
+    ranks = cut_lineage(nodes.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         flow = (
             norm.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -116,7 +118,7 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = _cut(new)
+        new = cut_lineage(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"),

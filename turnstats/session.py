@@ -12,7 +12,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with
 # skew-join splitting (one house account makes a large share of all moves),
@@ -82,15 +82,31 @@ def ship_package(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from `spark.checkpoint.dir`. Only when it is unset (local runs and
-    tests) is a fresh local folder chosen and recorded in the session.
+    Read from `spark.checkpoint.dir`, which every executor must reach. Only a
+    local session without that setting gets a fresh folder of its own; on a
+    cluster a missing setting is an error, since a machine-local folder would
+    lose data.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="turnstats-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured:
+        if current is None:
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="turnstats-"))
+        current = context.getCheckpointDir()
+    return current.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the shared checkpoint folder, so later steps reread it
+    instead of computing it again and a lost executor costs one step."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -100,4 +116,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table stored as `<name>.parquet` in `data_dir`."""
-    return os.path.join(data_dir, f"{name}.parquet")
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
