@@ -4,14 +4,16 @@ Documents are TF-IDF vectors over the words that toxic examples use more often
 than others. An inverted index over the examples keeps, per word and block of
 examples, the largest weight. These bound what a block can reach, so a search
 visits only blocks that may still hold one of the nearest examples, and its
-result is exact. The examples vote with their cosine as weight.
+result is exact. The examples vote with their cosine as weight. What a share of
+votes means as a probability is learnt from the examples themselves, each judged
+by the others.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +25,9 @@ from turnstats.session import cut_lineage
 
 SAMPLE = 20_000  # labelled examples in the index, at most
 WORDS = 1_000
+LEAST_STRENGTH = 6.0  # standard deviations by which a word's toxic share lies above chance
 NEIGHBOURS = 40
+JUDGED = 4_000  # examples that the scale of the scores is learnt from, about
 PRIOR = 1.0  # votes that the share of toxic examples without any such word counts for
 
 _MARKS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -80,21 +84,40 @@ class ToxicityModel:
     toxic: np.ndarray
     ids: list
     prior: float
+    scale: tuple = field(default=((0.0, 1.0), (0.0, 1.0)))  # vote shares and the probabilities they stand for
 
     def weigh(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """TF-IDF weights of a document, scaled to length one."""
         weights = (1 + np.log(counts)) * self.rarity[words]
         return weights / np.linalg.norm(weights)
 
+    def votes(self, words: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[float, np.ndarray]:
+        """Weighted share of toxic neighbours, and the neighbours; example `but` has no vote."""
+        near, cosine = self.index.nearest(words, weights, NEIGHBOURS + (but >= 0))
+        near, cosine = near[near != but], cosine[near != but]
+        share = (float((cosine * self.toxic[near]).sum()) + PRIOR * self.prior) / (float(cosine.sum()) + PRIOR)
+        return share, near
+
     def score(self, words: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list]:
-        """Share of toxic votes, and the ids of the nearest toxic examples."""
+        """Probability that a document is toxic, and the ids of the nearest toxic examples."""
         if not words:
             return self.prior, []
         numbers = np.array(words)
-        near, cosine = self.index.nearest(numbers, self.weigh(numbers, np.array(counts)), NEIGHBOURS)
-        votes = float((cosine * self.toxic[near]).sum()) + PRIOR * self.prior
-        evidence = [self.ids[i] for i in near[self.toxic[near] == 1][:3]]
-        return votes / (float(cosine.sum()) + PRIOR), evidence
+        share, near = self.votes(numbers, self.weigh(numbers, np.array(counts)))
+        return float(np.interp(share, *self.scale)), [self.ids[i] for i in near[self.toxic[near] == 1][:3]]
+
+
+def calibrate(shares: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising steps from vote shares to probabilities: neighbouring shares are pooled until their toxic rates rise."""
+    pools: list[list[float]] = []  # sum of shares, toxic ones, number
+    for i in np.lexsort((toxic, shares)):
+        pools.append([shares[i], toxic[i], 1])
+        while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
+    middle = np.array([0.0, *(s / n for s, _, n in pools), 1.0])
+    rate = np.array([0.0, *((t + 0.5) / (n + 1) for _, t, n in pools), 1.0])
+    return middle, np.maximum.accumulate(rate)
 
 
 def _choose_words(examples: DataFrame, most: int) -> list[bytes]:
@@ -117,7 +140,7 @@ def _choose_words(examples: DataFrame, most: int) -> list[bytes]:
     n = toxic + clean
     expected = (F.col("t") + F.col("c")) * toxic / n
     strength = (F.col("t") - expected) / F.sqrt(expected * clean / n * (1 - (F.col("t") + F.col("c")) / (n + 1)) + 0.5)
-    top = used.filter("t >= 2").select("word", strength.alias("strength")).filter("strength > 4")
+    top = used.filter("t >= 2").select("word", strength.alias("strength")).filter(F.col("strength") > LEAST_STRENGTH)
     return [bytes(r.word) for r in top.orderBy(F.desc("strength"), "word").limit(most).collect()]
 
 
@@ -166,6 +189,10 @@ def score_toxicity(
     model = ToxicityModel(vocabulary, rarity, None, np.array([r._label for r in marked]), [r.doc_id for r in marked], prior)
     vectors = [(np.array(r.words), model.weigh(np.array(r.words), np.array(r.counts))) for r in marked]
     model.index = BlockMaxIndex(vectors, len(vocabulary))
+    if vectors:
+        judged = range(0, len(vectors), 1 + len(vectors) // JUDGED)
+        shares = np.array([model.votes(*vectors[i], but=i)[0] for i in judged])
+        model.scale = calibrate(shares, model.toxic[judged])
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = lru_cache(maxsize=100_000)(model.score)
