@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from turnstats.session import cut_lineage
 
+FILTER_SIZE = 1 << 18
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -47,7 +48,12 @@ def exact_duplicates(
     )
     shared = marks.groupBy("content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     suspects = marks.join(shared, "content").select("doc_id", "content").distinct()
-    texts = whole.select("doc_id", bare.alias("bare")).join(suspects, "doc_id")
+    # Most texts are unique. Those that cannot be in a shared group stay out of the
+    # shuffle: a list of at most FILTER_SIZE numbers, whatever the input, tells them.
+    number = lambda content: F.pmod(F.xxhash64(content), F.lit(FILTER_SIZE))
+    maybe = shared.select(number(F.col("content")).alias("number")).distinct()
+    texts = whole.select("doc_id", bare.alias("bare")).withColumn("number", number(content_hash(F.col("bare"))))
+    texts = texts.join(F.broadcast(maybe), "number", "left_semi").join(suspects, "doc_id")
     texts = texts.filter(content_hash(F.col("bare")) == F.col("content"))
     collided = cut_lineage(
         texts.groupBy("content").agg(F.min("bare").alias("low"), F.max("bare").alias("high"))
