@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstats.session import cut_lineage
+
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)>?""", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SPACE = re.compile("[\x20\x09-\x0d]+")
@@ -205,7 +207,7 @@ def extract_pages(
             )
 
     parts = rows.mapInArrow(hash_parts, f"page_id {kind}, host string, parts array<long>")
-    parts = parts.select("page_id", "host", F.explode("parts").alias("part"))
+    parts = cut_lineage(parts).select("page_id", "host", F.explode("parts").alias("part"))
     hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     common = parts.groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages)
     common = common.join(hosts, "host").filter(F.col("n") >= F.col("pages") * min_share).select("host", "part")
