@@ -1,6 +1,6 @@
-"""A small invented scenario: 19 games between players 101-108 (and a lone
-player 1000), with four invalid games, plus one page of nine player
-envelopes. Personal values are made up for the tests.
+"""A made-up scenario: five valid games between players 11 to 16, six games that
+break one rule each, and one page of player envelopes. All personal values are
+invented for the tests.
 """
 
 from datetime import datetime
@@ -10,63 +10,39 @@ from pyspark.sql import SparkSession
 from turnstats.sources.tables import GAME_MOVES_SCHEMA, PLAYER_PAGES_SCHEMA
 
 LOAD_TS = datetime(2026, 1, 1, 3, 0, 0)
-REGULAR_REPLIES = ["3", "1", "3", "2", "2", "3", "1", "3", "4"]  # columns of moves 2-10
 
-
-def _game(game, first, second, moves, opening, last_result, columns=None):
-    cols = columns or [opening] + REGULAR_REPLIES[: moves - 1]
-    out = []
-    for m in range(1, moves + 1):
-        player = first if m % 2 == 1 else second
-        result = last_result if m == moves else ""
-        out.append([str(game), str(player), str(m), cols[m - 1], result])
-    return out
+# game: players in turn, columns in move order, result of the last move
+VALID = {
+    "500": ("11 12", "2 3 2 1 2", "win"),
+    "501": ("11 13", "2 4 1 4", "win"),
+    "502": ("13 14", "1 2 3 4 1 2", "draw"),
+    "503": ("12 15", "4 1 4 1 4 3 4", "win"),
+    "504": ("16 11", "2 2 3", "win"),
+}
+BROKEN = {
+    "600": [("11", "1", "1", ""), ("12", "x2", "1", "win")],  # move number
+    "601": [("11", "1", "5", ""), ("12", "2", "1", "win")],  # column too high
+    "602": [("11", "1", "b", ""), ("12", "2", "1", "win")],  # column not a number
+    "603": [("11", "1", "1", ""), ("12", "2", "1", "lost")],  # result
+    "604": [("17", "1", "1", ""), ("17", "2", "1", ""), ("17", "3", "1", "win")],  # one player
+    "605": [("11", "1", "1", ""), ("12", "2", "1", ""), ("13", "3", "1", "win")],  # three players
+}
+PROFILES = {11: "PT", 12: "PT", 13: "JP", 14: "BR", 15: "KE", 16: "JP"}
 
 
 def scenario_moves() -> list[list]:
     rows = []
-    g1 = _game(1, 101, 102, 10, "4", "win")
-    g1[2][2] = "three"
-    g2 = _game(2, 101, 102, 10, "4", "win")
-    g2[2][3] = "one@"
-    g3 = _game(3, 101, 102, 10, "4", "win")
-    g3[2][3] = "100"
-    g4 = _game(4, 101, 102, 10, "4", "other")
-    rows += g1 + g2 + g3 + g4
-    rows += _game(5, 101, 102, 9, "4", "win")
-    rows += _game(6, 103, 104, 9, "4", "win")
-    rows += _game(7, 104, 105, 9, "4", "win")
-    rows += _game(8, 106, 107, 9, "4", "win")
-    for g in (9, 10, 11):
-        rows += _game(g, 101, 102, 9, "3", "win")
-    for g in (12, 13):
-        rows += _game(g, 101, 102, 9, "2", "win")
-    rows += _game(14, 101, 102, 9, "1", "win")
-    for g in (15, 16):
-        rows += _game(g, 101, 102, 8, "1", "win")
-    draw_cols = ["1"] + REGULAR_REPLIES[:7] + ["2"]
-    rows += _game(17, 101, 102, 9, "1", "draw", draw_cols)
-    rows += [[str(18), "1000", str(m), "1", ""] for m in range(1, 5)]
-    rows += _game(19, 108, 104, 9, "3", "draw")
-    return [r + [LOAD_TS] for r in rows]
-
-
-NATIONALITIES = {0: "IE", 101: "ES", 102: "GB", 103: "CH", 104: "TR", 105: "TR", 106: "NZ", 107: "AU", 108: "IE"}
-
-
-def _envelope(pid: int, key: str = "data") -> str:
-    postcode = "12345" if pid % 2 else '"AB1 2CD"'
-    return (
-        f'{{"id": {pid}, "{key}": {{"nat": "{NATIONALITIES[pid]}", "email": "player{pid}@example.com", '
-        f'"registered": "2015-05-0{pid % 9 + 1} 10:00:00", "name": {{"first": "Ann", "last": "Lee"}}, '
-        f'"login": {{"username": "u{pid}", "password": "pw"}}, "id": {{"name": "NID", "value": "X{pid}"}}, '
-        f'"location": {{"city": "Town", "postcode": {postcode}}}}}}}'
-    )
+    for game, (players, columns, result) in VALID.items():
+        turns, drops = players.split(), columns.split()
+        for i, column in enumerate(drops):
+            rows.append([game, turns[i % 2], str(i + 1), column, result if i == len(drops) - 1 else "", LOAD_TS])
+    return rows + [[game, *row, LOAD_TS] for game, moves in BROKEN.items() for row in moves]
 
 
 def scenario_page() -> str:
-    parts = [_envelope(0, "dataBLAH")] + [_envelope(p) for p in range(101, 109)]
-    return "[" + ", ".join(parts) + "]"
+    envelope = '{{"id": {id}, "{key}": {{"nat": "{nat}", "email": "p{id}@mail.test", "gender": "female"}}}}'
+    good = [envelope.format(id=i, key="data", nat=nat) for i, nat in PROFILES.items()]
+    return "[" + ",".join([*good, envelope.format(id=20, key="payload", nat="PE")]) + "]"
 
 
 def moves_df(spark: SparkSession, rows=None):

@@ -24,18 +24,18 @@ def wh(spark):
 def test_append_routes_every_row(spark, wh):
     moves = moves_df(spark)
     m = loads.load_games(wh, moves)
-    assert (m.staged_rows, m.accepted_rows, m.rejected_rows) == (168, 124, 44)
-    assert loads.published_moves(wh).count() == 124
-    assert loads.quarantined_moves(wh).count() == 44
-    assert spark.table("reporting.winning_initial_column").count() == 4
+    assert (m.staged_rows, m.accepted_rows, m.rejected_rows) == (39, 25, 14)
+    assert loads.published_moves(wh).count() == 25
+    assert loads.quarantined_moves(wh).count() == 14
+    assert spark.table("reporting.winning_initial_column").count() == 2
 
 
 def test_replace_twice_keeps_one_copy(spark, wh):
     moves = moves_df(spark)
     loads.load_games(wh, moves, mode="replace")
     loads.load_games(wh, moves, mode="replace")
-    assert loads.published_moves(wh).count() == 124
-    assert loads.quarantined_moves(wh).count() == 88
+    assert loads.published_moves(wh).count() == 25
+    assert loads.quarantined_moves(wh).count() == 28
 
 
 def test_replace_shows_only_latest_load(spark, wh):
@@ -49,23 +49,23 @@ def test_failed_replace_leaves_snapshot(spark, wh):
     loads.load_games(wh, moves_df(spark), mode="replace")
     # A page that is not JSON makes the players load fail; a move load that
     # fails mid-way is simulated by a poison row that raises during the write.
-    poison = moves_df(spark).withColumn("game_id", F.when(F.col("game_id") == "5", F.raise_error(F.lit("boom")))
+    poison = moves_df(spark).withColumn("game_id", F.when(F.col("game_id") == "500", F.raise_error(F.lit("boom")))
                                         .otherwise(F.col("game_id")))
     with pytest.raises(Exception):
         loads.load_games(wh, poison, mode="replace")
-    assert loads.published_moves(wh).count() == 124
+    assert loads.published_moves(wh).count() == 25
 
 
 def test_players_load(spark, wh):
     m = loads.load_players(wh, pages_df(spark))
-    assert (m.staged_rows, m.accepted_rows, m.rejected_rows) == (9, 8, 1)
+    assert (m.staged_rows, m.accepted_rows, m.rejected_rows) == (7, 6, 1)
     bad = loads.quarantined_players(wh).first()
-    assert bad.player_id == "0" and "dataBLAH" in bad.details
+    assert bad.player_id == "20" and "payload" in bad.details
 
 
 def test_reset_empties_tables_and_views(spark, wh):
     loads.load_all(wh, moves_df(spark), pages_df(spark))
-    assert spark.table("reporting.single_game_player").count() == 5
+    assert spark.table("reporting.single_game_player").count() == 3
     counts = {r.table_name: r.row_count for r in wh.reset().collect()}
     assert counts == {t: 0 for t in TABLES}
     for view in ("player_game", "game_summary", "single_game_player"):

@@ -26,59 +26,55 @@ def test_game_verdicts(built):
     verdicts = quality.game_verdicts(built["moves"])
     rejected = sorted(int(r.game_id) for r in verdicts.filter(~F.col("passed")).collect())
     accepted = sorted(int(r.game_id) for r in verdicts.filter(F.col("passed")).collect())
-    assert rejected == [1, 2, 3, 4, 18]
-    assert accepted == list(range(5, 18)) + [19]
+    assert rejected == [600, 601, 602, 603, 604, 605]
+    assert accepted == [500, 501, 502, 503, 504]
 
 
 def test_row_split(built):
-    assert built["marked"].filter(~F.col("passed")).count() == 44
-    assert built["accepted"].count() == 124
-    assert built["pairs"].count() == 28
+    assert built["marked"].filter(~F.col("passed")).count() == 14
+    assert built["accepted"].count() == 25
+    assert built["pairs"].count() == 10
 
 
 def test_player_verdicts(spark):
     v = players.player_verdicts(pages_df(spark))
-    assert [r.player_id for r in v.filter(~F.col("passed")).collect()] == ["0"]
-    assert sorted(int(r.player_id) for r in v.filter(F.col("passed")).collect()) == list(range(101, 109))
+    assert [r.player_id for r in v.filter(~F.col("passed")).collect()] == ["20"]
+    assert sorted(int(r.player_id) for r in v.filter(F.col("passed")).collect()) == list(range(11, 17))
 
 
 def test_summary_shape(built):
     s = built["summary"]
-    assert s.count() == 14
+    assert s.count() == 5
     first = s.filter((F.col("result") == "win") & (F.col("winner") == F.col("initial_player"))).count()
-    assert first == 10
-    assert s.filter(F.col("result") == "draw").count() == 2
+    assert first == 3
+    assert s.filter(F.col("result") == "draw").count() == 1
 
 
 def test_winning_initial_column(built):
     got = [tuple(r) for r in reports.winning_initial_column(built["summary"]).collect()]
     assert got == [
-        (4, 4, 10, Decimal("40.00")),
-        (3, 3, 10, Decimal("30.00")),
-        (2, 2, 10, Decimal("20.00")),
-        (1, 1, 10, Decimal("10.00")),
+        (2, 2, 3, Decimal("66.67")),
+        (4, 1, 3, Decimal("33.33")),
     ]
 
 
 def test_nationality_participation(built):
     got = [tuple(r) for r in reports.nationality_participation(built["pairs"], built["details"]).collect()]
-    assert got == [("AU", 1), ("CH", 1), ("ES", 10), ("GB", 10), ("IE", 1), ("NZ", 1), ("TR", 3)]
+    assert got == [("BR", 1), ("JP", 3), ("KE", 1), ("PT", 4)]
 
 
 def test_single_game_player(built):
     got = reports.single_game_player(built["pairs"], built["summary"], built["details"])
     assert rows(got.select("player_id", "game_id", "nationality", "player_outcome")) == [
-        ("103", "6", "CH", "won"),
-        ("105", "7", "TR", "lost"),
-        ("106", "8", "NZ", "won"),
-        ("107", "8", "AU", "lost"),
-        ("108", "19", "IE", "drew"),
+        ("14", "502", "BR", "drew"),
+        ("15", "503", "KE", "lost"),
+        ("16", "504", "JP", "won"),
     ]
-    assert all(r.email_address == f"player{r.player_id}@example.com" for r in got.collect())
+    assert all(r.email_address == f"p{r.player_id}@mail.test" for r in got.collect())
 
 
 def test_player_records_add_up(built):
     decided = outcomes.decided_games(built["summary"])
     recs = outcomes.player_records(built["pairs"], outcomes.player_outcomes(built["pairs"], decided))
-    r101 = recs.filter(F.col("player_id") == "101").first()
-    assert (r101.games, r101.wins, r101.losses, r101.draws) == (10, 7, 2, 1)
+    record = recs.filter(F.col("player_id") == "11").first()
+    assert (record.games, record.wins, record.losses, record.draws) == (3, 1, 2, 0)

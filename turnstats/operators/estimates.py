@@ -3,8 +3,8 @@
 Distinct counts use HyperLogLog++ (`approx_count_distinct`), quantiles the
 Greenwald-Khanna summary behind `percentile_approx`; both merge partial
 sketches across partitions, so they run in one pass with bounded memory.
-The opening-share estimate reads a whole-game sample whose size is fixed in
-advance, so its cost stops growing with the data.
+The opening shares are one grouped count over every game, so they have no
+sampling error at any size.
 """
 
 from __future__ import annotations
@@ -20,10 +20,6 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
-# Move rows kept by the opening-share sample: about 400,000 games, whose
-# first-player wins give each share a standard error near 0.2 points.
-SAMPLE_TARGET_ROWS = 4_000_000
-SAMPLE_SEED = 17
 
 
 def approx_distinct_players(pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -47,18 +43,6 @@ def approx_length_quantiles(decided: DataFrame) -> DataFrame:
     )
 
 
-def sample_games(moves: DataFrame, fraction: float, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Whole games chosen by a hash of `game_id`, so every load agrees on the sample."""
-    if fraction >= 1.0:
-        return moves
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("game_id")), F.lit(1_000_000))
-    return moves.filter(bucket < F.lit(int(fraction * 1_000_000)))
-
-
-def sample_fraction(total_rows: int, target_rows: int = SAMPLE_TARGET_ROWS) -> float:
-    return 1.0 if total_rows <= target_rows else target_rows / total_rows
-
-
 def opening_share_estimate(summary: DataFrame) -> DataFrame:
     """Each opening column's share of first-player wins, in percent, from `summary`."""
     wins = summary.filter((F.col("result") == "win") & (F.col("concluding_player") == F.col("initial_player")))

@@ -82,8 +82,3 @@ def rejected_players(pages: DataFrame) -> DataFrame:
     """Rejected elements, whole, as JSON text with their page's load time."""
     v = element_verdicts(explode_pages(pages)).filter(~F.col("passed"))
     return v.select("player_id", F.to_json("element").alias("details"), "create_timestamp")
-
-
-def split_players(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) in their published shapes, from one exploded input."""
-    return accepted_players(pages), rejected_players(pages)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstats.operators import estimates, graph, model, reports
+from turnstats.operators import estimates, graph, model
 from turnstats.plans.inputs import Games, Players
 from turnstats.session import apply_job_conf
-from turnstats.sources.tables import read_game_moves
 
 
 def approx_distinct_players_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +22,9 @@ def approx_game_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_opening_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opening-column share of first-player wins from a whole-game sample."""
+    """Opening-column share of first-player wins."""
     apply_job_conf(spark)
-    staged = read_game_moves(spark, data_dir)
-    # Parquet row counts come from file footers, not a data scan.
-    fraction = estimates.sample_fraction(staged.count())
-    games = Games(spark, data_dir, staged=estimates.sample_games(staged, fraction))
-    return estimates.opening_share_estimate(games.summary)
+    return estimates.opening_share_estimate(Games(spark, data_dir).summary)
 
 
 def approx_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +50,3 @@ def outcome_from_opening_model(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     g = Games(spark, data_dir)
     return model.fit_and_score(model.opening_features(g.dedup, g.decided))
-
-
-def winning_initial_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact opening-column shares, for comparison with the estimate."""
-    apply_job_conf(spark)
-    return reports.winning_initial_column(Games(spark, data_dir).summary)

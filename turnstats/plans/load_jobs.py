@@ -99,10 +99,3 @@ def load_games_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(
         "extract_id", "game_id", "player_id", "move_number", "column_no", "result", "create_timestamp"
     )
-
-
-def quarantine_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error moves table after an append load of the whole log."""
-    wh = _warehouse(spark)
-    loads.load_games(wh, read_game_moves(spark, data_dir), mode="append")
-    return loads.quarantined_moves(wh).withColumn("create_timestamp", F.col("create_timestamp"))

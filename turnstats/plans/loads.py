@@ -28,7 +28,8 @@ from turnstats.functions.text import text_to_int
 from turnstats.operators import players as player_ops
 from turnstats.operators import quality
 from turnstats.plans.warehouse import Warehouse, new_load_id
-from turnstats.session import apply_job_conf
+from turnstats.session import apply_job_conf, path_exists
+from turnstats.sources.tables import GAME_MOVES_SCHEMA
 from turnstats.sources.moves_csv import parse_extracts
 
 log = logging.getLogger("turnstats.loads")
@@ -136,6 +137,7 @@ def quarantined_moves(wh: Warehouse) -> DataFrame:
 
 # Incremental, committed load by load ----------------------------------------------
 
+LOAD_FILES = 4
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("load_ts", T.TimestampType()),
@@ -159,10 +161,9 @@ class LoadCommits:
         self.rows = f"{self.base}/rows"
 
     def committed(self) -> DataFrame:
-        try:
-            return self.wh.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path)
-        except Exception:
+        if not path_exists(self.wh.spark, self.path):
             return self.wh.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return self.wh.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path)
 
     def last_committed(self):
         return self.committed().agg(F.max("load_ts")).first()[0]
@@ -172,9 +173,9 @@ class LoadCommits:
         row.coalesce(1).write.mode("append").parquet(self.path)
 
     def visible(self, table: DataFrame) -> DataFrame:
-        """Rows of committed attempts only. The log has one row per load, so it is broadcast."""
+        """Rows of committed attempts only."""
         ids = self.committed().select(F.col("attempt_id").alias("load_id"))
-        return table.join(F.broadcast(ids), "load_id", "left_semi")
+        return table.join(ids, "load_id", "left_semi")
 
 
 def incremental_load_games(wh: Warehouse, moves: DataFrame, stop_after: int | None = None) -> int:
@@ -198,7 +199,8 @@ def incremental_load_games(wh: Warehouse, moves: DataFrame, stop_after: int | No
         pending = pending.filter(F.col("create_timestamp") > F.lit(last))
     layout = f"{commits.base}/pending-{new_load_id('layout')}"
     key = F.date_format("create_timestamp", "yyyyMMddHHmmssSSSSSS")
-    pending.withColumn("load_key", key).repartition("load_key").write.partitionBy("load_key").parquet(layout)
+    spread = F.pmod(F.xxhash64("game_id", "move_number"), F.lit(LOAD_FILES))  # a load is never a single task's work
+    pending.withColumn("load_key", key).repartition("load_key", spread).write.partitionBy("load_key").parquet(layout)
     layout_schema = pending.schema.add("load_key", T.StringType())
     by_load = spark.read.schema(layout_schema).parquet(layout)
     # One row per load: the list of pending load times is small.
@@ -219,11 +221,11 @@ def incremental_load_games(wh: Warehouse, moves: DataFrame, stop_after: int | No
 def incremental_outputs(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """(prepared, error) rows of committed loads."""
     commits = LoadCommits(wh)
-    try:
+    if path_exists(wh.spark, commits.rows):
         rows = wh.spark.read.parquet(commits.rows).drop("attempt")
-    except Exception:
-        empty = wh.spark.createDataFrame([], "game_id STRING").limit(0)
-        return empty, empty
+    else:
+        nothing = wh.spark.createDataFrame([], GAME_MOVES_SCHEMA)
+        rows = quality.mark_moves(nothing).withColumn("load_id", F.lit(""))
     visible = commits.visible(rows)
     return quality.typed_moves(visible).drop("load_id"), quality.rejected_moves(visible).drop("load_id")
 

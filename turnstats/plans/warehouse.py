@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstats.plans import reporting_views
+from turnstats.session import path_exists
 
 LAYERS = ("stage", "prepared", "error", "reporting")
 
@@ -81,10 +82,9 @@ class Warehouse:
 
     def _current_locations(self) -> dict[str, str]:
         """Latest recorded folder per table (a few rows: one per switch)."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-        except Exception:
+        if not path_exists(self.spark, self._log_path):
             return {}
+        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
         latest = log.groupBy("table_name").agg(F.max_by("location", "switched_at").alias("location"))
         return {r["table_name"]: r["location"] for r in latest.collect()}
 

@@ -114,6 +114,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists in the store that it names; a store that cannot be read is an error."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table stored as `<name>.parquet` in `data_dir`."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

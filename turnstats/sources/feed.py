@@ -29,8 +29,8 @@ FEED_SCHEMA = "page_no BIGINT, body STRING, fetched_ts TIMESTAMP, empty BOOLEAN"
 def fetch_page(url: str, timeout: float, retries: int) -> str | None:
     """One page body, with bounded retries and a timeout per attempt.
 
-    None when the page does not exist (HTTP 404 or a missing file), which
-    ends the feed like an empty page.
+    None when the page does not exist (HTTP 404 or a missing file). Only an
+    empty page ends the feed, so a page missing before it is an error.
     """
     for attempt in range(retries + 1):
         try:
@@ -85,9 +85,9 @@ class PagedFeedReader(DataSourceReader):
     def read(self, partition: PageRange):
         for page in range(partition.start, partition.stop):
             body = fetch_page(self.url.format(page=page), self.timeout, self.retries)
-            empty = body is None or is_empty_page(body)
+            empty = body is not None and is_empty_page(body)
             yield (page, body, datetime.now(timezone.utc).replace(tzinfo=None), empty)
-            if empty:
+            if empty or body is None:
                 break
 
 
@@ -119,31 +119,24 @@ def read_page_range(spark: SparkSession, url: str, first: int, count: int, per_t
     return reader.load()
 
 
-def fetch_player_pages(
-    spark: SparkSession,
-    url: str,
-    staging: str,
-    wave: int = 64,
-    per_task: int = 8,
-    max_pages: int = 10_000_000,
-) -> DataFrame:
+def fetch_player_pages(spark: SparkSession, url: str, staging: str, wave: int = 64, per_task: int = 8) -> DataFrame:
     """Fetch pages 0.. up to the first empty page, staging each wave under `staging`.
 
-    Returns `page_no`, `player_blob`, `create_timestamp` (fetch time) for
-    every non-empty page before the first empty one.
+    Returns `page_no`, `player_blob`, `create_timestamp` for every page before
+    the first empty one. All pages carry the time at which the fetch began, so
+    they count as one load. Raises if a page before the empty one is missing.
     """
-    first_empty = None
-    start = 0
-    while first_empty is None and start < max_pages:
-        count = min(wave, max_pages - start)
-        pages = read_page_range(spark, url, start, count, per_task)
-        pages.write.mode("append").parquet(staging)
-        wave_rows = spark.read.parquet(staging).filter(F.col("page_no").between(start, start + count - 1))
-        first_empty = wave_rows.filter(F.col("empty")).agg(F.min("page_no")).first()[0]
-        start += count
-    staged = spark.read.parquet(staging)
-    if first_empty is not None:
-        staged = staged.filter(F.col("page_no") < first_empty)
-    return staged.filter(~F.col("empty")).select(
-        "page_no", F.col("body").alias("player_blob"), F.col("fetched_ts").alias("create_timestamp")
+    began = datetime.now(timezone.utc).replace(tzinfo=None)
+    first_empty, start = None, 0
+    while first_empty is None:
+        read_page_range(spark, url, start, wave, per_task).write.mode("append").parquet(staging)
+        fetched = spark.read.parquet(staging).filter(F.col("page_no").between(start, start + wave - 1))
+        first_empty, missing = fetched.agg(
+            F.min(F.when(F.col("empty"), F.col("page_no"))), F.min(F.when(F.col("body").isNull(), F.col("page_no")))
+        ).first()
+        if missing is not None and (first_empty is None or missing < first_empty):
+            raise ValueError(f"page {missing} of the feed is missing")
+        start += wave
+    return spark.read.parquet(staging).filter(F.col("page_no") < first_empty).select(
+        "page_no", F.col("body").alias("player_blob"), F.lit(began).alias("create_timestamp")
     )
