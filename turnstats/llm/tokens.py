@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
-KEPT = 800_000  # words remembered by one worker
+KEPT = 200_000  # words remembered by one worker
 TEXT_BYTES = 24 << 20  # text handled at once
 
 # Below this code point lower-casing and composition work character by character.
