@@ -23,6 +23,20 @@ def page_elements(page: Column) -> Column:
     ).otherwise(F.variant_get(page, "$", "array<variant>"))
 
 
+def is_json_array(text: Column) -> Column:
+    """True when the whole text is one JSON array.
+
+    The parser stops after the first value and ignores what follows. The text is
+    therefore parsed as the first of two elements, the second being its own hash,
+    which only comes second when nothing follows the first value.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(
+        pair, "$[0]", "array<variant>"
+    ).isNotNull()
+
+
 def is_object(value: Column) -> Column:
     """True when the Variant holds a JSON object."""
     return F.coalesce(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), F.lit(False))

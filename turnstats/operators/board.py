@@ -8,9 +8,10 @@ been shown to be small: a playable game has at most 16 moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstats.operators.chances import BLOCKED, CHANCE, COUNTED, TAKEN, THREAT, judge_moves
 from turnstats.operators.reports import ranked
 
 MOVE_KEY = ("game_id", "player_id", "move_number", "column_no", "result")
@@ -71,6 +72,85 @@ def final_board(dedup: DataFrame) -> DataFrame:
     )
 
 
+def _games_in_order(board: DataFrame) -> DataFrame:
+    """One row per replayed game: its moves (16 at most) in order, as `seq`."""
+    move = F.struct("move_number", "column_no", "player_id")
+    return board.groupBy("game_id").agg(F.array_sort(F.collect_list(move)).alias("seq"))
+
+
+def position_outcomes(board: DataFrame, decided: DataFrame) -> DataFrame:
+    """Every position reached in decided games, and how those games ended.
+
+    A position lists the cells column by column from the bottom: `1` for the player of
+    move 1, `2` for anyone else, `.` for a free cell.
+    """
+    first = F.col("seq")[0]["player_id"]
+    tokens = F.transform(
+        "seq",
+        lambda m: F.struct(
+            m["column_no"].alias("column_no"),
+            F.when(m["player_id"].eqNullSafe(first), F.lit("1")).otherwise(F.lit("2")).alias("token"),
+        ),
+    )
+
+    def column_text(upto: Column, column: int) -> Column:
+        dropped = F.filter(F.slice("tokens", F.lit(1), upto), lambda t: t["column_no"] == column)
+        return F.rpad(F.array_join(F.transform(dropped, lambda t: t["token"]), ""), GRID_SIZE, ".")
+
+    def position(upto: Column) -> Column:
+        return F.struct(
+            F.concat(*[column_text(upto, c) for c in range(1, GRID_SIZE + 1)]).alias("position"), upto.alias("moves")
+        )
+
+    games = _games_in_order(board).select("game_id", first.alias("first_player"), tokens.alias("tokens"))
+    reached = games.join(decided.select("game_id", "result", "concluding_player"), "game_id").select(
+        "result",
+        F.col("concluding_player").eqNullSafe(F.col("first_player")).alias("_first"),
+        F.explode(F.transform(F.sequence(F.lit(1), F.size("tokens")), position)).alias("_p"),
+    )
+    win = F.col("result") == "win"
+    return reached.groupBy("_p.position", "_p.moves").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(win & F.col("_first")).alias("first_player_wins"),
+        F.count_if(win & ~F.col("_first")).alias("second_player_wins"),
+        F.count_if(F.col("result") == "draw").alias("draws"),
+    )
+
+
+def missed_wins(board: DataFrame) -> DataFrame:
+    """How often each player took a winning move open to them, or blocked another's.
+
+    Every game is one row of at most 16 moves; `chances.judge_moves` replays a batch of
+    games at once. Moves after a player already holds a line are left out.
+    """
+    seq = F.col("seq")
+    ids = F.transform(seq, lambda m: m["player_id"])
+    games = _games_in_order(board).select(
+        seq, F.transform(seq, lambda m: m["column_no"]).alias("columns"), ids.alias("ids")
+    )
+    known = F.array_distinct(F.array_compact("ids"))
+    codes = F.transform("ids", lambda p: F.coalesce(F.array_position(known, p), F.lit(0)).cast("int"))
+    judged = games.select("ids", judge_moves("columns", codes).alias("marks"))
+    moves = judged.select(F.explode(F.arrays_zip("ids", "marks")).alias("m")).select(
+        F.col("m.ids").alias("player_id"), F.col("m.marks").alias("mark")
+    )
+
+    def has(bit: int) -> Column:
+        return F.col("mark").bitwiseAND(F.lit(bit)) != 0
+
+    return (
+        moves.filter(F.col("player_id").isNotNull() & has(COUNTED))
+        .groupBy("player_id")
+        .agg(
+            F.count(F.lit(1)).alias("moves"),
+            F.count_if(has(CHANCE)).alias("win_chances"),
+            F.count_if(has(TAKEN)).alias("wins_taken"),
+            F.count_if(has(THREAT)).alias("threats"),
+            F.count_if(has(BLOCKED)).alias("threats_blocked"),
+        )
+    )
+
+
 def _lines_of_cell() -> F.Column:
     """Ids of the lines through a cell: its row, its column and the diagonals."""
     r, c = F.col("row_no"), F.col("column_no")

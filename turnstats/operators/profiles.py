@@ -6,7 +6,7 @@ Input is `players.accepted_records`: `player_id`, `profile` (Variant),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstats.functions.json import get_text, get_value, is_object, json_text
@@ -88,6 +88,40 @@ def merge_profiles(current: DataFrame, load: DataFrame) -> DataFrame:
     return best.select("player_id", "_r.*")
 
 
+HISTORY_COLUMNS = ("player_id", "version", "valid_from", "valid_to", "nationality", "email_address", "details")
+
+
+def merge_profile_history(history: DataFrame | None, records: DataFrame) -> DataFrame:
+    """Add the records of one or more later loads to the history of profile versions.
+
+    Of a player's records with one load time only the last counts. A record whose
+    profile equals the one before it adds no version; profiles compare as JSON values.
+    The versions kept so far stand for all earlier records, so merging loads one by
+    one and merging them together give the same table.
+    """
+    keyed = records.filter(F.col("player_id").isNotNull()).select(
+        "player_id",
+        F.col("create_timestamp").alias("valid_from"),
+        F.struct("page_no", "position").alias("_order"),
+        F.struct(
+            get_text(F.col("profile"), "nat").alias("nationality"),
+            get_text(F.col("profile"), "email").alias("email_address"),
+            json_text(F.col("profile")).alias("details"),
+        ).alias("_row"),
+    )
+    states = keyed.groupBy("player_id", "valid_from").agg(F.max_by("_row", "_order").alias("_row"))
+    states = states.select("player_id", "valid_from", "_row.*")
+    if history is not None:
+        states = states.unionByName(history.select(*states.columns))
+    timeline = Window.partitionBy("player_id").orderBy("valid_from")  # at most one row a load
+    changed = states.withColumns(
+        {"_first": F.row_number().over(timeline) == 1, "_before": F.lag("details").over(timeline)}
+    ).filter(F.col("_first") | ~F.col("details").eqNullSafe(F.col("_before")))
+    return changed.withColumns(
+        {"version": F.row_number().over(timeline), "valid_to": F.lead("valid_from").over(timeline)}
+    ).select(*HISTORY_COLUMNS)
+
+
 def latest_profiles_from_details(latest: DataFrame) -> DataFrame:
     """The published columns of the current-profile table."""
     return latest.select("player_id", "nationality", "email_address", "details", "create_timestamp", "page_no")

@@ -118,6 +118,34 @@ def rejected_moves(marked: DataFrame) -> DataFrame:
     return marked.filter(~F.col("passed")).drop("passed")
 
 
+def rejudge_rejected(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rejected rows, marked `passed` if their game passes over all loads.
+
+    Accepted rows already met the rules for single rows, so they only add their
+    players to the group. Rows without a game id stay rejected.
+    """
+    rows = flag_rows(rejected.filter(F.col("game_id").isNotNull()))
+    broken = F.lit(False)
+    for name in ROW_RULES:
+        broken = broken | F.col(f"_{name}")
+    players = accepted.select("game_id", "player_id", F.lit(False).alias("_broken"), F.lit(False).alias("_rejected"))
+    games = (
+        rows.select("game_id", "player_id", broken.alias("_broken"), F.lit(True).alias("_rejected"))
+        .unionByName(players)
+        .groupBy("game_id")
+        .agg(
+            F.max("_broken").alias("_broken"),
+            F.max("_rejected").alias("_rejected"),
+            F.count_distinct("player_id").alias("_players"),
+        )
+        .filter(F.col("_rejected") & ~F.col("_broken") & (F.col("_players") == PLAYERS_PER_GAME))
+        .select(F.col("game_id").alias("_game"))
+    )
+    return rejected.join(games, rejected["game_id"] == F.col("_game"), "left").select(
+        *rejected.columns, F.col("_game").isNotNull().alias("passed")
+    )
+
+
 def accepted_moves(moves: DataFrame, keys: Sequence[str] = LOAD_KEYS) -> DataFrame:
     """The typed accepted rows of a staged move log, validated per `keys`."""
     return typed_moves(mark_moves(moves, keys))

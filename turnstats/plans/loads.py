@@ -9,6 +9,10 @@ Every load follows the same order:
    Publishing comes last, so a failure before it leaves the published data
    as it was.
 4. Count rejected rows per load and log a warning for each load with any.
+5. Clear the feed's staged rows, unless `retain_staging` keeps them. A load that
+   fails leaves them for inspection.
+
+A load run again under the same `load_id` adds nothing to what it published.
 
 Errors are raised, never swallowed.
 """
@@ -23,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstats.functions.json import json_text
+from turnstats.functions.json import is_json_array, json_text
 from turnstats.functions.text import text_to_int
 from turnstats.operators import players as player_ops
 from turnstats.operators import quality
 from turnstats.plans.warehouse import Warehouse, new_load_id
-from turnstats.session import apply_job_conf, path_exists
+from turnstats.session import apply_job_conf, cut_lineage, path_exists
 from turnstats.sources.tables import GAME_MOVES_SCHEMA
 from turnstats.sources.moves_csv import parse_extracts
 
@@ -69,14 +73,14 @@ def _totals(feed: str, load_id: str, staged: DataFrame) -> LoadMetrics:
 # Games ---------------------------------------------------------------------------
 
 
-def stage_games(wh: Warehouse, moves: DataFrame, load_id: str, keys: Sequence[str]) -> DataFrame:
+def stage_games(wh: Warehouse, moves: DataFrame, load_id: str, keys: Sequence[str], once: str | None = None) -> DataFrame:
     """Validate and stage the moves; returns the staged rows of this load."""
     marked = quality.mark_moves(moves.select(*MOVE_COLUMNS), keys).withColumnRenamed("passed", FLAG)
-    wh.append("stage.game_data", marked.withColumn("load_id", F.lit(load_id)))
-    return wh.spark.table("stage.game_data").filter(F.col("load_id") == load_id)
+    wh.append("stage.game_data", marked.withColumn("load_id", F.lit(load_id)), once)
+    return wh.table("stage.game_data").filter(F.col("load_id") == load_id)
 
 
-def route_games(wh: Warehouse, staged: DataFrame, load_id: str, mode: str) -> None:
+def route_games(wh: Warehouse, staged: DataFrame, mode: str, once: str | None = None) -> None:
     """Quarantine rejected rows, then publish accepted rows (append or replace).
 
     In replace mode the published snapshot is the accepted rows of the
@@ -84,7 +88,7 @@ def route_games(wh: Warehouse, staged: DataFrame, load_id: str, mode: str) -> No
     replace loads, of which only the last stays visible.
     """
     bad = staged.filter(~F.col(FLAG)).select(*MOVE_COLUMNS, "load_id")
-    wh.append("error.game_data", bad)
+    wh.append("error.game_data", bad, once)
     good = staged.filter(F.col(FLAG)).select(
         "game_id",
         "player_id",
@@ -98,7 +102,7 @@ def route_games(wh: Warehouse, staged: DataFrame, load_id: str, mode: str) -> No
         newest = staged.agg(F.max("create_timestamp")).first()[0]
         wh.replace("prepared.game_data", good.filter(F.col("create_timestamp") == F.lit(newest)))
     elif mode == "append":
-        wh.append("prepared.game_data", good)
+        wh.append("prepared.game_data", good, once)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
 
@@ -109,6 +113,7 @@ def load_games(
     mode: str = "append",
     keys: Sequence[str] = quality.LOAD_KEYS,
     load_id: str | None = None,
+    retain_staging: bool = False,
 ) -> LoadMetrics:
     """Stage, validate, quarantine and publish one batch of staged moves.
 
@@ -117,22 +122,26 @@ def load_games(
     """
     apply_job_conf(wh.spark)
     wh.create()
+    once = load_id
     load_id = load_id or new_load_id("games")
-    staged = stage_games(wh, moves, load_id, keys)
-    route_games(wh, staged, load_id, mode)
+    staged = stage_games(wh, moves, load_id, keys, once)
+    route_games(wh, staged, mode, once)
     per_load = staged.groupBy("create_timestamp").agg(
         F.count(F.lit(1)).alias("staged"), F.count_if(~F.col(FLAG)).alias("rejected")
     )
     _warn_rejects("games", per_load.orderBy("create_timestamp"))
-    return _totals("games", load_id, staged)
+    totals = _totals("games", load_id, staged)
+    if not retain_staging:
+        wh.empty("stage.game_data")
+    return totals
 
 
 def published_moves(wh: Warehouse) -> DataFrame:
-    return wh.spark.table("prepared.game_data").select(*MOVE_COLUMNS)
+    return wh.table("prepared.game_data").select(*MOVE_COLUMNS)
 
 
 def quarantined_moves(wh: Warehouse) -> DataFrame:
-    return wh.spark.table("error.game_data").select(*MOVE_COLUMNS)
+    return wh.table("error.game_data").select(*MOVE_COLUMNS)
 
 
 # Incremental, committed load by load ----------------------------------------------
@@ -238,7 +247,7 @@ def load_games_from_files(wh: Warehouse, extracts: DataFrame) -> tuple[DataFrame
 
     Each file is its own load: its rows carry the load id `<batch>/<extract_id>`
     and its fetch time as `create_timestamp`, and are validated per (file,
-    game). A malformed file publishes nothing and is logged. Returns (the
+    game). A malformed file publishes nothing and is reported. Returns (the
     published rows of this batch with their `extract_id`, the failed files).
     """
     apply_job_conf(wh.spark)
@@ -253,23 +262,53 @@ def load_games_from_files(wh: Warehouse, extracts: DataFrame) -> tuple[DataFrame
     marked = quality.mark_moves(moves, ("extract_id", "game_id")).withColumnRenamed("passed", FLAG)
     marked = marked.withColumn("load_id", F.concat(F.lit(batch + "/"), F.col("extract_id").cast("string")))
     wh.append("stage.game_data", marked)
-    staged = wh.spark.table("stage.game_data").filter(F.col("load_id").startswith(batch + "/"))
-    route_games(wh, staged, batch, "append")
-    for bad in failures.select("extract_id", "first_bad_line").collect():
-        log.warning("extract %s failed at line %s; nothing from it was loaded", bad[0], bad[1])
-    published = wh.spark.table("prepared.game_data").filter(F.col("load_id").startswith(batch + "/"))
+    staged = wh.table("stage.game_data").filter(F.col("load_id").startswith(batch + "/"))
+    route_games(wh, staged, "append")
+    report_failures(failures, f"{wh.root}/failed_files/{batch}")
+    wh.empty("stage.game_data")
+    published = wh.table("prepared.game_data").filter(F.col("load_id").startswith(batch + "/"))
     extract_id = F.element_at(F.split("load_id", "/"), -1).cast("bigint")
     return published.select(extract_id.alias("extract_id"), *MOVE_COLUMNS), failures
 
 
+def report_failures(failures: DataFrame, path: str) -> DataFrame:
+    """Write the failed files of a batch as a table and log how many there are."""
+    failures.write.parquet(path)
+    report = failures.sparkSession.read.schema(failures.schema).parquet(path)
+    count = report.count()
+    if count:
+        log.warning("%d files failed and loaded nothing; see %s", count, path)
+    return report
+
+
+# Moves judged again ----------------------------------------------------------------
+
+
+def recover_quarantined_games(wh: Warehouse) -> DataFrame:
+    """Publish quarantined rows whose game passes once all its loads are judged together.
+
+    A conclusion that arrives alone fails its own load, since one player is no game.
+    Here the published and quarantined rows of each such game form one group. The
+    recovered rows get a new load id; the error table is then replaced by what is left.
+    Returns the recovered rows.
+    """
+    apply_job_conf(wh.spark)
+    marked = cut_lineage(quality.rejudge_rejected(published_moves(wh), wh.table("error.game_data")))
+    batch = new_load_id("recovered")
+    good = quality.typed_moves(marked.drop("load_id")).withColumn("load_id", F.lit(batch))
+    wh.append("prepared.game_data", good)
+    wh.replace("error.game_data", quality.rejected_moves(marked))
+    return wh.table("prepared.game_data").filter(F.col("load_id") == batch).select(*MOVE_COLUMNS)
+
+
 # Players -----------------------------------------------------------------------
 
 
-def stage_players(wh: Warehouse, pages: DataFrame, load_id: str) -> DataFrame:
+def stage_players(wh: Warehouse, pages: DataFrame, load_id: str, once: str | None = None) -> DataFrame:
     """Stage pages, explode and flag their elements; returns the staged elements."""
     wh.append("stage.player_blobs", pages.select("page_no", "player_blob", "create_timestamp").withColumn(
-        "load_id", F.lit(load_id)))
-    blobs = wh.spark.table("stage.player_blobs").filter(F.col("load_id") == load_id)
+        "load_id", F.lit(load_id)), once)
+    blobs = wh.table("stage.player_blobs").filter(F.col("load_id") == load_id)
     elements = player_ops.element_verdicts(player_ops.explode_pages(blobs))
     staged = elements.select(
         "page_no",
@@ -280,65 +319,109 @@ def stage_players(wh: Warehouse, pages: DataFrame, load_id: str) -> DataFrame:
         F.col("passed").alias(FLAG),
         F.lit(load_id).alias("load_id"),
     )
-    wh.append("stage.player_info", staged)
-    return wh.spark.table("stage.player_info").filter(F.col("load_id") == load_id)
+    wh.append("stage.player_info", staged, once)
+    return wh.table("stage.player_info").filter(F.col("load_id") == load_id)
 
 
-def route_players(wh: Warehouse, staged: DataFrame, mode: str) -> None:
-    """Quarantine rejected elements whole; publish accepted profiles unwrapped."""
-    wh.append("error.player_info", staged.filter(~F.col(FLAG)).select(*PLAYER_COLUMNS, "load_id"))
+def published_profiles(staged: DataFrame) -> DataFrame:
+    """Accepted staged elements as published: the profile unwrapped, with its place in the feed."""
     profile = F.try_variant_get(F.parse_json("details"), "$.data", "variant")
-    good = staged.filter(F.col(FLAG)).select("player_id", json_text(profile).alias("details"), "create_timestamp",
-                                             "load_id")
+    return staged.filter(F.col(FLAG)).select(
+        "player_id", json_text(profile).alias("details"), "create_timestamp", "page_no", "position", "load_id"
+    )
+
+
+def clear_staged_players(wh: Warehouse) -> None:
+    wh.empty("stage.player_info")
+    wh.empty("stage.player_blobs")
+
+
+def route_players(wh: Warehouse, staged: DataFrame, mode: str, once: str | None = None) -> None:
+    """Quarantine rejected elements whole; publish accepted profiles unwrapped."""
+    wh.append("error.player_info", staged.filter(~F.col(FLAG)).select(*PLAYER_COLUMNS, "load_id"), once)
+    good = published_profiles(staged)
     if mode == "replace":
         newest = staged.agg(F.max("create_timestamp")).first()[0]
         wh.replace("prepared.player_info", good.filter(F.col("create_timestamp") == F.lit(newest)))
     elif mode == "append":
-        wh.append("prepared.player_info", good)
+        wh.append("prepared.player_info", good, once)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
 
 
-def load_players(wh: Warehouse, pages: DataFrame, mode: str = "append", load_id: str | None = None) -> LoadMetrics:
+def load_players(
+    wh: Warehouse,
+    pages: DataFrame,
+    mode: str = "append",
+    load_id: str | None = None,
+    retain_staging: bool = False,
+) -> LoadMetrics:
     """Stage, explode, validate, quarantine and publish profile pages."""
     apply_job_conf(wh.spark)
     wh.create()
+    once = load_id
     load_id = load_id or new_load_id("players")
-    staged = stage_players(wh, pages, load_id)
-    route_players(wh, staged, mode)
+    staged = stage_players(wh, pages, load_id, once)
+    route_players(wh, staged, mode, once)
     per_load = staged.groupBy("create_timestamp").agg(
         F.count(F.lit(1)).alias("staged"), F.count_if(~F.col(FLAG)).alias("rejected")
     )
     _warn_rejects("players", per_load.orderBy("create_timestamp"))
-    return _totals("players", load_id, staged)
+    totals = _totals("players", load_id, staged)
+    if not retain_staging:
+        clear_staged_players(wh)
+    return totals
+
+
+def load_players_from_files(wh: Warehouse, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Load JSON profile files (`document_id`, `body`, `fetched_ts`), each as one load.
+
+    A body that is not exactly one JSON array fails its whole file, which then
+    publishes and quarantines nothing. Returns (the published records of this batch
+    with `document_id` and `position`, the failed files).
+    """
+    apply_job_conf(wh.spark)
+    wh.create()
+    batch = new_load_id("documents")
+    whole = F.coalesce(is_json_array(F.col("body")), F.lit(False))
+    report = report_failures(
+        documents.filter(~whole).select("document_id", "fetched_ts"), f"{wh.root}/failed_files/{batch}"
+    )
+    pages = documents.filter(whole).select(
+        F.col("document_id").alias("page_no"), F.col("body").alias("player_blob"),
+        F.col("fetched_ts").alias("create_timestamp"),
+    )
+    load_players(wh, pages, load_id=batch)
+    published = wh.table("prepared.player_info").filter(F.col("load_id") == batch)
+    return published.select(F.col("page_no").alias("document_id"), "position", *PLAYER_COLUMNS), report
 
 
 def published_players(wh: Warehouse) -> DataFrame:
-    return wh.spark.table("prepared.player_info").select(*PLAYER_COLUMNS)
+    return wh.table("prepared.player_info").select(*PLAYER_COLUMNS)
 
 
 def quarantined_players(wh: Warehouse) -> DataFrame:
-    return wh.spark.table("error.player_info").select(*PLAYER_COLUMNS)
+    return wh.table("error.player_info").select(*PLAYER_COLUMNS)
 
 
 # Full refresh --------------------------------------------------------------------
 
 
-def load_all(wh: Warehouse, moves: DataFrame, pages: DataFrame) -> DataFrame:
+def load_all(wh: Warehouse, moves: DataFrame, pages: DataFrame, retain_staging: bool = False) -> DataFrame:
     """Reload both feeds as complete snapshots, games first, each committed on its own.
 
     Games are validated per game across all loads. The players load starts
     only after the games snapshot is published; if it fails, the new games
     stay published. Returns one metrics row per feed.
     """
-    games = _load_snapshot_games(wh, moves)
-    players = _load_snapshot_players(wh, pages)
+    games = _load_snapshot_games(wh, moves, retain_staging)
+    players = _load_snapshot_players(wh, pages, retain_staging)
     wh.publish_views()
     rows = [(m.feed, m.staged_rows, m.accepted_rows, m.rejected_rows) for m in (games, players)]
     return wh.spark.createDataFrame(rows, "feed STRING, staged_rows BIGINT, accepted_rows BIGINT, rejected_rows BIGINT")
 
 
-def _load_snapshot_games(wh: Warehouse, moves: DataFrame) -> LoadMetrics:
+def _load_snapshot_games(wh: Warehouse, moves: DataFrame, retain_staging: bool = False) -> LoadMetrics:
     """Full refresh of games: validate by game across loads, replace with every accepted row."""
     apply_job_conf(wh.spark)
     wh.create()
@@ -356,20 +439,23 @@ def _load_snapshot_games(wh: Warehouse, moves: DataFrame) -> LoadMetrics:
     )
     wh.replace("prepared.game_data", good)
     _warn_rejects("games", staged.agg(F.lit("snapshot"), F.count(F.lit(1)), F.count_if(~F.col(FLAG))))
-    return _totals("games", load_id, staged)
+    totals = _totals("games", load_id, staged)
+    if not retain_staging:
+        wh.empty("stage.game_data")
+    return totals
 
 
-def _load_snapshot_players(wh: Warehouse, pages: DataFrame) -> LoadMetrics:
+def _load_snapshot_players(wh: Warehouse, pages: DataFrame, retain_staging: bool = False) -> LoadMetrics:
     """Full refresh of players: every accepted element of every page replaces the table."""
     load_id = new_load_id("players")
     staged = stage_players(wh, pages, load_id)
     wh.append("error.player_info", staged.filter(~F.col(FLAG)).select(*PLAYER_COLUMNS, "load_id"))
-    profile = F.try_variant_get(F.parse_json("details"), "$.data", "variant")
-    good = staged.filter(F.col(FLAG)).select("player_id", json_text(profile).alias("details"), "create_timestamp",
-                                             "load_id")
-    wh.replace("prepared.player_info", good)
+    wh.replace("prepared.player_info", published_profiles(staged))
     _warn_rejects("players", staged.agg(F.lit("snapshot"), F.count(F.lit(1)), F.count_if(~F.col(FLAG))))
-    return _totals("players", load_id, staged)
+    totals = _totals("players", load_id, staged)
+    if not retain_staging:
+        clear_staged_players(wh)
+    return totals
 
 
 def full_refresh_games(wh: Warehouse, moves: DataFrame) -> LoadMetrics:

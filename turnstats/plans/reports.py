@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnstats.operators import activity, board, outcomes, players, profiles, quality, reports
 from turnstats.plans.inputs import Games, Players
-from turnstats.session import apply_job_conf
+from turnstats.session import apply_job_conf, scratch_path
 
 
 def _games(spark: SparkSession, data_dir: str) -> Games:
@@ -24,6 +24,13 @@ def _players(spark: SparkSession, data_dir: str) -> Players:
     return Players(spark, data_dir)
 
 
+def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """`table`, written to a new folder under the shared folder and read again."""
+    path = scratch_path(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Validation views --------------------------------------------------------------
 
 
@@ -93,6 +100,17 @@ def final_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.final_board(_games(spark, data_dir).dedup)
 
 
+def position_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every board position of decided games and how those games ended."""
+    g = _games(spark, data_dir)
+    return board.position_outcomes(board.final_board(g.dedup), g.decided)
+
+
+def missed_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning moves taken and threats blocked, per player."""
+    return board.missed_wins(board.final_board(_games(spark, data_dir).dedup))
+
+
 def declared_win_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared results checked against the replayed board."""
     g = _games(spark, data_dir)
@@ -229,8 +247,14 @@ def profile_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redacted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted profiles without login secrets or national ids."""
-    return profiles.redacted_profiles(_players(spark, data_dir).records)
+    """Accepted profiles without login secrets or national ids, as a table of their own."""
+    return _written(spark, "redacted-profiles", profiles.redacted_profiles(_players(spark, data_dir).records))
+
+
+def player_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each player's profile with the time it was valid."""
+    history = profiles.merge_profile_history(None, _players(spark, data_dir).records)
+    return _written(spark, "profile-history", history)
 
 
 def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,15 @@ earlier snapshots stay readable until an operator removes them.
 
 The current folder of every table is recorded in a small location log
 (`<root>/_locations`), so a new session finds the published data again.
+
+Databases belong to the whole catalog. Warehouses that share a catalog each take
+a `prefix` for their databases; a table that another warehouse holds is never
+pointed elsewhere.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstats.plans import reporting_views
-from turnstats.session import path_exists
+from turnstats.session import path_exists, qualified_path
 
 LAYERS = ("stage", "prepared", "error", "reporting")
 
@@ -44,7 +49,9 @@ TABLES: dict[str, str] = {
         f"game_id {_S}, player_id {_S}, move_number INT, column_no INT, result {_S}, "
         "create_timestamp TIMESTAMP, load_id STRING"
     ),
-    "prepared.player_info": "player_id STRING, details STRING, create_timestamp TIMESTAMP, load_id STRING",
+    "prepared.player_info": (
+        "player_id STRING, details STRING, create_timestamp TIMESTAMP, page_no BIGINT, position INT, load_id STRING"
+    ),
     "error.game_data": (
         f"game_id {_S}, player_id {_S}, move_number {_S}, column_no {_S}, result {_S}, "
         "create_timestamp TIMESTAMP, load_id STRING"
@@ -61,6 +68,15 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
+def _columns(table: str, feed: DataFrame | None) -> str:
+    """Column definitions of a table; those that its feed also has take the feed's types."""
+    if feed is None:
+        return TABLES[table]
+    given = {f.name: f.dataType.simpleString() for f in feed.schema}
+    own = dict(c.strip().split(" ") for c in TABLES[table].split(","))
+    return ", ".join(f"{name} {kind}" for name, kind in {**given, **{c: k for c, k in own.items() if c not in given}}.items())
+
+
 def new_load_id(prefix: str = "load") -> str:
     """A unique id for one load run."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -70,9 +86,17 @@ def new_load_id(prefix: str = "load") -> str:
 class Warehouse:
     """Catalog objects and table folders under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = prefix
+
+    def name(self, table: str) -> str:
+        """Catalog name of a table or view given as `<layer>.<name>`."""
+        return f"{self.prefix}{table}"
+
+    def table(self, table: str) -> DataFrame:
+        return self.spark.table(self.name(table))
 
     # Locations ------------------------------------------------------------------
 
@@ -88,68 +112,94 @@ class Warehouse:
         latest = log.groupBy("table_name").agg(F.max_by("location", "switched_at").alias("location"))
         return {r["table_name"]: r["location"] for r in latest.collect()}
 
-    def _record(self, table: str, location: str) -> None:
-        row = [(table, location, datetime.now(timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+    def _record(self, locations: dict[str, str]) -> None:
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        rows = [(table, location, now) for table, location in locations.items()]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 
     def _fresh_location(self, table: str) -> str:
         layer, name = table.split(".")
         return f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex[:12]}"
 
     def location(self, table: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").collect()
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").filter("col_name = 'Location'").collect()
         return rows[0]["data_type"]
 
     # Objects --------------------------------------------------------------------
 
-    def create(self) -> DataFrame:
+    def create(self, inputs: dict[str, DataFrame] | None = None) -> DataFrame:
         """Create what is missing: layers, the seven tables and the views.
 
-        Existing tables keep their data; a table known from the location log
-        is re-attached to its recorded folder.
+        `inputs` maps stage tables to the DataFrames that feed them; a new stage
+        table takes its columns from there. Existing tables keep their data, and a
+        table known from the location log is re-attached to its recorded folder.
         """
         known = self._current_locations()
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
-        for table, columns in TABLES.items():
-            location = known.get(table)
-            if location is None:
-                location = self._fresh_location(table)
-                self._ensure_folder(location, columns)
-                self._record(table, location)
-            if not self.spark.catalog.tableExists(table):
-                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{location}'")
-            elif not self.location(table).rstrip("/").endswith(location.split(":", 1)[-1].rstrip("/")):
-                # The session's catalog points at another warehouse: attach this one.
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-                self.spark.sql(f"REFRESH TABLE {table}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name(layer)} LOCATION '{self.root}/{layer}'")
+        missing = {}
+        for table in TABLES:
+            if self.spark.catalog.tableExists(self.name(table)):
+                self._check_owned(table)
+            elif table in known:
+                columns = ", ".join(
+                    f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(known[table]).schema
+                )
+                missing[table] = (columns, known[table])
+            else:
+                columns = _columns(table, (inputs or {}).get(table))
+                missing[table] = (columns, self._fresh_location(table))
+                self._ensure_folder(missing[table][1], columns)
+        fresh = {table: location for table, (_, location) in missing.items() if table not in known}
+        if fresh:
+            self._record(fresh)
+        for table, (columns, location) in missing.items():
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet LOCATION '{location}'")
         self.publish_views()
         return self.objects()
 
-    def _ensure_folder(self, location: str, columns: str) -> None:
+    def _check_owned(self, table: str) -> None:
+        """Fail if the catalog's table of this name lies outside this warehouse."""
+        location = qualified_path(self.spark, self.location(table))
+        if not location.startswith(qualified_path(self.spark, self.root) + "/"):
+            raise ValueError(f"{self.name(table)} belongs to the warehouse at {location}; choose another prefix")
+
+    def _ensure_folder(self, location: str, columns) -> None:
         """Write an empty Parquet file so the folder exists with the schema."""
         self.spark.createDataFrame([], columns).coalesce(1).write.mode("errorifexists").parquet(location)
 
     def publish_views(self) -> None:
         """(Re)create the reporting views over the published tables."""
         for name, sql in reporting_views.VIEWS.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW reporting.{name} AS {sql}")
+            own = re.sub(r"\b(prepared|reporting)\.", lambda m: self.name(m[0]), sql)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name('reporting')}.{name} AS {own}")
 
     def objects(self) -> DataFrame:
-        rows = [(t.split(".")[0], t.split(".")[1], "table") for t in TABLES]
-        rows += [("reporting", v, "view") for v in reporting_views.VIEWS]
+        """The tables and views that the catalog holds for this warehouse."""
+        rows = [
+            (layer, t.name, "view" if t.tableType == "VIEW" else "table")
+            for layer in LAYERS
+            for t in self.spark.catalog.listTables(self.name(layer))
+            if not t.isTemporary
+        ]
         return self.spark.createDataFrame(rows, "layer STRING, name STRING, kind STRING")
 
     # Writes ---------------------------------------------------------------------
 
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
-        target = self.spark.table(table).schema
+        target = self.table(table).schema
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to the table's current folder."""
+    def append(self, table: str, df: DataFrame, once: str | None = None) -> None:
+        """Add rows to the table's current folder.
+
+        With `once`, a load id, nothing is added if the table already has rows of
+        that load, so a load can be run again under its id.
+        """
+        if once is not None and not self.table(table).filter(F.col("load_id") == once).isEmpty():
+            return
         self._conform(table, df).write.mode("append").parquet(self.location(table))
-        self.spark.sql(f"REFRESH TABLE {table}")
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write `df` to a new folder, then switch the table to it in one step."""
@@ -160,13 +210,13 @@ class Warehouse:
     def empty(self, table: str) -> None:
         """Switch the table to a new empty folder, keeping its definition."""
         location = self._fresh_location(table)
-        self._ensure_folder(location, TABLES[table])
+        self._ensure_folder(location, self.table(table).schema)
         self._switch(table, location)
 
     def _switch(self, table: str, location: str) -> None:
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        self.spark.sql(f"REFRESH TABLE {table}")
-        self._record(table, location)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        self._record({table: location})
 
     def reset(self) -> DataFrame:
         """Empty all seven tables; the views stay and read empty."""
@@ -174,5 +224,5 @@ class Warehouse:
         for table in TABLES:
             self.empty(table)
         self.publish_views()
-        counts = [(t, self.spark.table(t).count()) for t in TABLES]
+        counts = [(t, self.table(t).count()) for t in TABLES]
         return self.spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")

@@ -120,6 +120,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host of the store that it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table stored as `<name>.parquet` in `data_dir`."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

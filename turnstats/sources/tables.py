@@ -37,6 +37,16 @@ MOVE_EXTRACTS_SCHEMA = T.StructType(
 )
 
 
+PROFILE_DOCUMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("document_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("fetched_ts", T.TimestampType()),
+    ]
+)
+
+
 def read_game_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged move log: five text fields and the load time of each row."""
     return spark.read.schema(GAME_MOVES_SCHEMA).parquet(table_path(data_dir, "game_moves"))
@@ -50,3 +60,8 @@ def read_player_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_move_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV move extracts, one row per downloaded file."""
     return spark.read.schema(MOVE_EXTRACTS_SCHEMA).parquet(table_path(data_dir, "move_extracts"))
+
+
+def read_profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw JSON profile files, one row per downloaded file."""
+    return spark.read.schema(PROFILE_DOCUMENTS_SCHEMA).parquet(table_path(data_dir, "profile_documents"))
