@@ -38,3 +38,11 @@ def test_matches_reference_sql(spark, sf001, duck, name):
     got = sorted((tuple(_norm(x) for x in r) for r in job(spark, sf001).collect()), key=repr)
     want = sorted((tuple(_norm(x) for x in r) for r in duck.sql(MOVE_REPORTS_SQL[name]).fetchall()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "report", ["declared_win_check", "player_records", "single_game_player", "winning_initial_column"]
+)
+def test_reports_validate_the_log_once(spark, sf0001, report):
+    plan = getattr(reports, report)(spark, sf0001)
+    assert not [path for path in plan.inputFiles() if "game_moves" in path]

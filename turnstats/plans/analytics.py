@@ -12,7 +12,7 @@ from turnstats.session import apply_job_conf
 def approx_distinct_players_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched distinct players per nationality."""
     apply_job_conf(spark)
-    return estimates.approx_distinct_players(Games(spark, data_dir).pairs, Players(spark, data_dir).details)
+    return estimates.approx_distinct_players(Games(spark, data_dir, one_pass=True).pairs, Players(spark, data_dir).details)
 
 
 def approx_game_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +30,13 @@ def approx_opening_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the most accepted moves."""
     apply_job_conf(spark)
-    return estimates.top_players_by_moves(Games(spark, data_dir).accepted, k=10)
+    return estimates.top_players_by_moves(Games(spark, data_dir, one_pass=True).accepted, k=10)
 
 
 def player_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of players linked by shared games."""
     apply_job_conf(spark)
-    return graph.player_components(Games(spark, data_dir).pairs)
+    return graph.player_components(Games(spark, data_dir, one_pass=True).pairs)
 
 
 def win_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

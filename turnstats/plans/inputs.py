@@ -1,7 +1,9 @@
-"""The derived inputs that most jobs share, built lazily from the staged tables.
+"""The derived inputs that most jobs share, built from the staged tables.
 
-Each property is a DataFrame plan, not data: nothing runs until a job
-triggers an action, and Catalyst prunes whatever a job does not use.
+Each property is a DataFrame plan: nothing runs until a job triggers an action,
+and Catalyst prunes whatever a job does not use. The one exception is the
+accepted moves, which most reports read several times: they are validated once
+per job and written to the shared folder.
 """
 
 from __future__ import annotations
@@ -11,17 +13,26 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstats.operators import board, outcomes, players, profiles, quality, reports
+from turnstats.session import written_table
 from turnstats.sources.tables import read_game_moves, read_player_pages
 
 
 class Games:
-    """Move-log views: validated rows, participation, summaries and outcomes."""
+    """Move-log views: validated rows, participation, summaries and outcomes.
 
-    def __init__(self, spark: SparkSession, data_dir: str, keys=quality.LOAD_KEYS, staged: DataFrame | None = None):
+    With `one_pass` the accepted moves are not written first, for jobs that read
+    them only once.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, keys=quality.LOAD_KEYS, staged: DataFrame | None = None,
+        one_pass: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.keys = tuple(keys)
         self._staged = staged
+        self.one_pass = one_pass
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -34,7 +45,8 @@ class Games:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return quality.typed_moves(self.marked)
+        rows = quality.typed_moves(self.marked)
+        return rows if self.one_pass else written_table(rows, "accepted-moves")
 
     @cached_property
     def rejected(self) -> DataFrame:

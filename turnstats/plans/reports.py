@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from turnstats.operators import activity, board, outcomes, players, profiles, quality, reports
 from turnstats.plans.inputs import Games, Players
-from turnstats.session import apply_job_conf, scratch_path
+from turnstats.session import apply_job_conf, written_table
 
 
-def _games(spark: SparkSession, data_dir: str) -> Games:
+def _games(spark: SparkSession, data_dir: str, one_pass: bool = False) -> Games:
     apply_job_conf(spark)
-    return Games(spark, data_dir)
+    return Games(spark, data_dir, one_pass=one_pass)
 
 
 def _players(spark: SparkSession, data_dir: str) -> Players:
@@ -24,13 +24,6 @@ def _players(spark: SparkSession, data_dir: str) -> Players:
     return Players(spark, data_dir)
 
 
-def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
-    """`table`, written to a new folder under the shared folder and read again."""
-    path = scratch_path(spark, name)
-    table.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # Validation views --------------------------------------------------------------
 
 
@@ -76,7 +69,7 @@ def late_move_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted moves, each once with its earliest load."""
-    return _games(spark, data_dir).dedup
+    return _games(spark, data_dir, one_pass=True).dedup
 
 
 def game_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +85,7 @@ def unfinished_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_usage_by_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves per (move number, column)."""
-    return board.column_usage_by_move(_games(spark, data_dir).dedup)
+    return board.column_usage_by_move(_games(spark, data_dir, one_pass=True).dedup)
 
 
 def final_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +132,7 @@ def reply_to_opening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who played in which game."""
-    return _games(spark, data_dir).pairs
+    return _games(spark, data_dir, one_pass=True).pairs
 
 
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +152,7 @@ def winning_initial_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nationality_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct games per nationality."""
-    return reports.nationality_participation(_games(spark, data_dir).pairs, _players(spark, data_dir).details)
+    return reports.nationality_participation(_games(spark, data_dir, one_pass=True).pairs, _players(spark, data_dir).details)
 
 
 def single_game_player(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +223,7 @@ def marketing_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def players_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players in accepted games without an accepted profile."""
-    return outcomes.players_without_profile(_games(spark, data_dir).pairs, _players(spark, data_dir).records)
+    return outcomes.players_without_profile(_games(spark, data_dir, one_pass=True).pairs, _players(spark, data_dir).records)
 
 
 # Profile views -----------------------------------------------------------------
@@ -248,13 +241,13 @@ def profile_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redacted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted profiles without login secrets or national ids, as a table of their own."""
-    return _written(spark, "redacted-profiles", profiles.redacted_profiles(_players(spark, data_dir).records))
+    return written_table(profiles.redacted_profiles(_players(spark, data_dir).records), "redacted-profiles")
 
 
 def player_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each player's profile with the time it was valid."""
     history = profiles.merge_profile_history(None, _players(spark, data_dir).records)
-    return _written(spark, "profile-history", history)
+    return written_table(history, "profile-history")
 
 
 def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +262,8 @@ def duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registration_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players and games by registration year."""
-    return profiles.registration_cohort_activity(_players(spark, data_dir).latest, _games(spark, data_dir).pairs)
+    pairs = _games(spark, data_dir, one_pass=True).pairs
+    return profiles.registration_cohort_activity(_players(spark, data_dir).latest, pairs)
 
 
 # Activity views ----------------------------------------------------------------
@@ -277,7 +271,7 @@ def registration_cohort_activity(spark: SparkSession, data_dir: str) -> DataFram
 
 def new_players_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First appearances per load and the running total."""
-    return activity.new_players_by_load(_games(spark, data_dir).accepted)
+    return activity.new_players_by_load(_games(spark, data_dir, one_pass=True).accepted)
 
 
 def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +281,7 @@ def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_games_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games finished per load date with a trailing seven-day total."""
-    g = _games(spark, data_dir)
+    g = _games(spark, data_dir, one_pass=True)
     return activity.rolling_games_7d(g.accepted, g.staged)
 
 
@@ -303,7 +297,7 @@ def quarantine_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted moves of all loads, typed (what the games load publishes)."""
-    return _games(spark, data_dir).accepted
+    return _games(spark, data_dir, one_pass=True).accepted
 
 
 def accepted_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,6 +114,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """`df`, written to a new folder under the shared folder and read again.
+
+    Unlike `cut_lineage`, later reads take only the columns and rows they need.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists in the store that it names; a store that cannot be read is an error."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
