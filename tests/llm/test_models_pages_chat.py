@@ -54,6 +54,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert score_toxicity(docs.limit(0), known).count() == 0
 
 
+def test_toxicity_by_words_of_few_examples(spark):
+    """Each toxic word is in five labelled examples only, as in a language that few examples have."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("aeioklmnst") for _ in range(6)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=40)), 0) for i in range(900)]
+    for i in range(120):  # invented words, six texts for each
+        rows.append((900 + i, " ".join([*rng.choices(words, k=40), f"zzq{chr(97 + i // 6)}"]), 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = {i for i, _, _ in rows if i % 6 == 0}
+    got = {r.doc_id: r for r in score_toxicity(docs.drop("toxic"), docs.filter("doc_id % 6 > 0").select("doc_id", "toxic")).collect()}
+    found = [got[i].score >= 0.3 for i in held if i >= 900]
+    assert np.mean(found) > 0.9 and np.mean([got[i].score >= 0.3 for i in held if i < 900]) < 0.05
+
+
 def test_block_max_search_is_exact():
     rng = np.random.default_rng(4)
     dense = rng.random((500, 30)) * (rng.random((500, 30)) < 0.15)
@@ -63,6 +77,10 @@ def test_block_max_search_is_exact():
     for query in dense[:40]:
         _, scores = index.nearest(np.flatnonzero(query), query[query > 0], 10)
         assert np.allclose(scores, np.sort(dense @ query)[::-1][:10])
+    for common in (0, 5):
+        few = BlockMaxIndex([(np.flatnonzero(r), r[r > 0]) for r in dense], 30, block=16, common=common)
+        for query, (_, scores) in zip(dense, few.search([(np.flatnonzero(r), r[r > 0]) for r in dense], 10), strict=True):
+            assert np.allclose(scores, np.sort(dense @ query)[::-1][:10])
 
 
 def test_links_between_vectors(spark):
