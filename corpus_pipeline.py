@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The token ids of every piece of every document, and their place in the training sequences."""
     return pack_sequences(docs)
 
 

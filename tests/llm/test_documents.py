@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstats.llm.exact_dedup import exact_duplicates
 from turnstats.llm.mixing import mix_documents, repeat_documents
-from turnstats.llm.packing import pack_sequences, plan_packing
+from turnstats.llm.packing import pack_sequences, plan_packing, with_checksums
 from turnstats.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 from turnstats.llm.token_counts import count_tokens, prefix_counts
 from turnstats.llm.tokens import load_tokenizer
@@ -134,7 +134,9 @@ def test_token_counts_and_cuts(docs, texts):
 
 
 def test_packed_pieces_hold_the_tokens(docs, texts):
-    rows = pack_sequences(docs, capacity=128).collect()
+    packed = pack_sequences(docs, capacity=128)
+    rows = with_checksums(packed).collect()
+    held = {(r.doc_id, r.piece): r.ids for r in packed.collect()}
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r.doc_id, {})[r.piece] = r
@@ -145,6 +147,7 @@ def test_packed_pieces_hold_the_tokens(docs, texts):
         assert [(by_doc[i][k].start, by_doc[i][k].length, by_doc[i][k].ids_crc32) for k in range(len(by_doc[i]))] == [
             (128 * k, len(p), zlib.crc32(p.tobytes())) for k, p in enumerate(parts)
         ]
+        assert [held[i, k] for k in range(len(parts))] == [p.tolist() for p in parts]
     for places in by_sequence.values():
         end = 0
         for offset, n in sorted(places):

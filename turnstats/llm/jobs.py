@@ -9,7 +9,7 @@ from turnstats.llm import chat, html_text, quality, simhash, token_counts, toxic
 from turnstats.llm.embedding_dedup import link_vectors
 from turnstats.llm.exact_dedup import exact_duplicates
 from turnstats.llm.mixing import mix_documents
-from turnstats.llm.packing import pack_sequences
+from turnstats.llm.packing import pack_sequences, with_checksums
 from turnstats.session import apply_job_conf, table_path
 
 
@@ -49,8 +49,8 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens, placed in training sequences."""
-    return pack_sequences(read_table(spark, data_dir, "documents"))
+    """Where every document's tokens lie in the training sequences, with a checksum of the tokens."""
+    return with_checksums(pack_sequences(read_table(spark, data_dir, "documents")))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ Documents longer than a sequence are cut; all pieces are then packed like this:
 
 The plan needs only how many pieces have each length. It is a list of runs of
 equal sequences, whose size depends on the sequence length, not on the data.
-Pieces find their place by their rank among the pieces of their length.
+Pieces find their place by their rank among the pieces of their length. Each task
+numbers its own pieces, so the tokens stay where they are and only counts move.
 """
 
 from __future__ import annotations
@@ -23,15 +24,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from turnstats.llm.tokens import WORD_BPE, distinct_pieces, text_slices, token_ids
-from turnstats.session import cut_lineage
+from turnstats.session import written_table
 
 GROUPS = 200
-RANK_ROWS = 1 << 15
 
 
 @dataclass
@@ -153,64 +153,73 @@ def token_pieces(
 ) -> DataFrame:
     """Documents as token ids with `end_id` behind them, cut into pieces of `capacity` ids.
 
-    Columns: `doc_id`, `piece`, `start`, `length`, `ids_crc32`. A null text counts as empty.
+    Columns: `doc_id`, `piece`, `start`, `length`, `ids`, and `task` and `nth`: the
+    task that made the piece, and its number among the task's pieces of that
+    length. A null text counts as empty.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_ids(vocabulary)
+        table, task = token_ids(vocabulary), TaskContext.get().partitionId()
+        seen = np.zeros(capacity + 1, np.int64)
         for batch in (part for whole in batches for part in text_slices(whole)):
             words, order, starts = distinct_pieces(batch["text"])
             ids = pa.array([table[w] for w in words], pa.large_binary()).take(order)
             ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset : ids.offset + len(ids) + 1]
-            stream = memoryview(ids.buffers()[2] or b"")
-            cuts = ends[starts]
-            out = []
-            for row, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
-                whole = bytes(stream[a:b]) + end
-                for piece, at in enumerate(range(0, len(whole), 4 * capacity)):
-                    part = whole[at : at + 4 * capacity]
-                    out.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            row, piece, start, length, crc = (np.array(c, np.int64) for c in zip(*out, strict=True))
+            cuts = ends[starts] // 4
+            stream = np.frombuffer(ids.buffers()[2] or b"", "<i4")[cuts[0] : cuts[-1]]
+            stream = np.insert(stream, cuts[1:] - cuts[0], end_id)
+            heads = cuts - cuts[0] + np.arange(len(cuts))
+            sizes = np.diff(heads)
+            pieces = -(-sizes // capacity)
+            row = np.repeat(np.arange(len(sizes)), pieces)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(sizes[row] - start, capacity)
+            by_length = np.argsort(length, kind="stable")
+            sorted_ = length[by_length]
+            nth = np.empty(len(row), np.int64)
+            nth[by_length] = np.arange(len(row)) - np.searchsorted(sorted_, sorted_) + seen[sorted_]
+            seen += np.bincount(length, minlength=capacity + 1)
+            held = pa.ListArray.from_arrays(pa.array(np.append(heads[row] + start, len(stream)).astype(np.int32)), pa.array(stream))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                [batch["doc_id"].take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), held,
+                 pa.array(np.full(len(row), task, np.int32)), pa.array(nth)],
+                ["doc_id", "piece", "start", "length", "ids", "task", "nth"],
             )
 
-    return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids array<int>, task int, nth long")
 
 
 def pack_sequences(
     docs: DataFrame, capacity: int = 2048, vocabulary: str = WORD_BPE, end_id: int = 0, groups: int = GROUPS,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """Every piece of every document with its `sequence_id` and its `offset` there.
+    """Every piece of every document with its token ids, its `sequence_id` and its `offset` there.
 
-    Columns: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id`,
+    Columns: `doc_id`, `piece`, `start`, `length`, `ids`, `sequence_id`,
     `offset`. Sequences hold at most `capacity` ids without gaps. Null and empty
     texts give one piece with the end id alone; repeated rows are packed each.
     """
-    pieces = cut_lineage(token_pieces(docs, capacity, vocabulary, end_id, id_col, text_col))
-    counted = pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()  # at most `capacity` rows
-    counts = {r.length: r.n for r in counted}
-    placed = plan_packing(counts, capacity, groups)
-
-    # Ranks within a length come from ranks within shares of it, so that one
-    # very frequent length is not numbered by a single task.
-    shares = max(16, sum(counts.values()) // RANK_ROWS)
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
-    before = dealt.groupBy("length", "share").agg(F.count(F.lit(1)).alias("n"))
-    before = before.withColumn("before", F.sum("n").over(W.partitionBy("length").orderBy("share")) - F.col("n")).drop("n")
-    order = W.partitionBy("length", "share").orderBy("doc_id", "piece", "start", "ids_crc32")
-    ranked = dealt.withColumn("within", F.row_number().over(order) - 1).join(cut_lineage(before), ["length", "share"])
-    ranked = ranked.select(*pieces.columns, (F.col("before") + F.col("within")).alias("rank"))
-    return _seat(ranked, placed)
-
-
-def _seat(ranked: DataFrame, placed: list[Placing]) -> DataFrame:
-    """Turn each piece's rank within its length into its sequence and offset."""
+    pieces = written_table(token_pieces(docs, capacity, vocabulary, end_id, id_col, text_col), "pieces")
+    # At most `capacity` rows for each task.
+    counted = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    length, task, n = (counted[c].to_numpy() for c in ("length", "task", "n"))
+    by_key = np.lexsort((task, length))
+    length, task, n = length[by_key], task[by_key].astype(np.int64), n[by_key]
+    lengths, heads = np.unique(length, return_index=True)
+    counts = dict(zip(lengths.tolist(), np.add.reduceat(n, heads).tolist() if len(n) else [], strict=True))
+    before = np.cumsum(n) - n
+    before -= before[np.searchsorted(length, length)] if len(n) else 0
+    return _seat(pieces, length << 32 | task, before, plan_packing(counts, capacity, groups))
+
+
+def _seat(pieces: DataFrame, parts: np.ndarray, before: np.ndarray, placed: list[Placing]) -> DataFrame:
+    """Turn each piece's rank within its length into its sequence and offset.
+
+    `before`: how many pieces of a length earlier tasks have, for each length and task in `parts`.
+    """
     placed = sorted(placed, key=lambda p: p.length)
     length, first, count, each, offset = (
         np.array([getattr(p, c) for p in placed], np.int64) for c in ("length", "first", "count", "each", "offset")
@@ -221,11 +230,12 @@ def _seat(ranked: DataFrame, placed: list[Placing]) -> DataFrame:
     rank = total - total[heads] if len(placed) else total
     width = np.int64(1) << 48  # more than the pieces of one length
     keys = length * width + rank
-    columns = [c for c in ranked.columns if c != "rank"]
+    columns = ["doc_id", "piece", "start", "length", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, place = np.asarray(batch["length"]), np.asarray(batch["rank"])
+            own = np.asarray(batch["length"])
+            place = before[np.searchsorted(parts, own << 32 | np.asarray(batch["task"]))] + np.asarray(batch["nth"])
             at = np.searchsorted(keys, own * width + place, side="right") - 1
             inside = place - rank[at]
             yield pa.RecordBatch.from_arrays(
@@ -233,5 +243,20 @@ def _seat(ranked: DataFrame, placed: list[Placing]) -> DataFrame:
                  pa.array(offset[at] + inside % each[at] * own)], [*columns, "sequence_id", "offset"]
             )
 
-    kinds = ", ".join(f"{c} {ranked.schema[c].dataType.simpleString()}" for c in columns)
-    return ranked.mapInArrow(run, f"{kinds}, sequence_id long, offset long")
+    kinds = ", ".join(f"{c} {pieces.schema[c].dataType.simpleString()}" for c in columns)
+    return pieces.mapInArrow(run, f"{kinds}, sequence_id long, offset long")
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with `ids_crc32`, the CRC-32 of the ids as little-endian 32-bit integers, in place of `ids`."""
+    columns = ["ids_crc32" if c == "ids" else c for c in packed.columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"]
+            stream, cuts = memoryview(np.asarray(ids.values, "<i4")).cast("B"), (np.asarray(ids.offsets, np.int64) * 4).tolist()
+            sums = pa.array([zlib.crc32(stream[a:z]) for a, z in zip(cuts, cuts[1:], strict=False)], pa.int64())
+            yield pa.RecordBatch.from_arrays([sums if c == "ids_crc32" else batch[c] for c in columns], columns)
+
+    kinds = ", ".join("ids_crc32 long" if c == "ids_crc32" else f"{c} {packed.schema[c].dataType.simpleString()}" for c in columns)
+    return packed.mapInArrow(run, kinds)
