@@ -121,6 +121,35 @@ def test_mix_meets_targets(spark, docs):
     assert repeat_documents(docs, mix_documents(docs)[0]).columns == docs.columns
 
 
+def test_mix_is_made_of_document_spans(docs, texts):
+    mixed, spans = mix_documents(docs, block_words=16, shard_slots=64)
+    slots, taken = {}, Counter()
+    for r in spans.collect():
+        slots.setdefault((r.shard, r.slot), []).append(r)
+        taken[r.doc_id] += r.words
+        assert 0 <= r.start and r.start + r.words <= len(WORD.findall(texts[r.doc_id]))
+    for held in slots.values():
+        held.sort(key=lambda r: r.position)
+        assert [r.position for r in held] == [sum(h.words for h in held[:i]) for i in range(len(held))]
+        assert sum(r.words for r in held) <= 16 and len({(r.source_no, r.block) for r in held}) == 1
+    assert sorted(slots) == [(i // 64, i % 64) for i in range(len(slots))]
+    assert {r.doc_id: r.taken for r in mixed.collect() if r.taken} == taken
+
+
+def test_repeated_documents_meet_the_targets(spark):
+    """Sources with few documents, some of them very long."""
+    rng = random.Random(9)
+    rows = [(i, "w " * min(20_000, int(rng.lognormvariate(5, 1.6)) + 1), f"s{i % 5}") for i in range(300)]
+    many = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_documents(many)[0]
+    targets = {r.source: r.target for r in mixed.collect()}
+    got = Counter()
+    for r in repeat_documents(many, mixed).collect():
+        got[r.source] += len(r.text) // 2
+    for source, target in targets.items():
+        assert got[source] == pytest.approx(target, rel=0.02)
+
+
 def test_token_counts_and_cuts(docs, texts):
     tokenizer = load_tokenizer()
     length = lambda t: len(tokenizer.encode(t or "", add_special_tokens=False).ids)

@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from turnstats.session import cut_lineage
+from turnstats.session import cut_lineage, written_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 LANE_WORDS = 1 << 15
 MAX_LANES = 1 << 12
 SLOT_RUN = 1 << 14  # slots made from one row
 ROUNDS = 16
+ROUNDED_WORDS = 1 << 17  # words of a source whose copies are rounded together, about
 
 
 def shuffled_index(index: Column, n: Column, key: Column) -> Column:
@@ -79,13 +80,15 @@ def mix_documents(
     block_words: int = 64, shard_slots: int = 1 << 14, seed: int = 17,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> tuple[DataFrame, DataFrame]:
-    """The mix, as (documents, slots).
+    """The mix, as (documents, spans).
 
     documents: one row per input row with `doc_id`, `source`, `size` (its
     words), `source_size`, `target` (its source's) and `taken`, the words the
     mix takes from it, repeats counted and never above `max_passes` times its
-    size. slots: `shard`, `slot`, `source_no`, `block`. Null and empty texts
-    have no words and are never taken; a null source is a source of its own.
+    size. spans: the mix itself, written once. Each slot of a `shard` holds one
+    block of `source_no`, made of one or more spans in order of `position`: the
+    `words` words of `doc_id` from number `start` on. Null and empty texts have
+    no words and are never taken; a null source is a source of its own.
     The same input and seed give the same mix.
     """
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long")
@@ -103,7 +106,7 @@ def mix_documents(
     )
     in_lane = W.partitionBy("source_no", "lane").orderBy(F.xxhash64("doc_id"), "doc_id", "size", "row")
     laid = placed.filter("size > 0").withColumn("end", F.sum("size").over(in_lane)).select(
-        "row", "source_no", "lane", (F.col("end") - F.col("size")).alias("start"), "end"
+        "row", "doc_id", "source_no", "lane", (F.col("end") - F.col("size")).alias("start"), "end"
     )
     laid = cut_lineage(laid)
     lane_blocks = laid.groupBy("source_no", "lane").agg(F.ceil(F.max("end") / block_words).alias("n"))
@@ -135,34 +138,53 @@ def mix_documents(
         .alias("block"),
     )
 
-    spans = laid.join(lane_blocks, ["source_no", "lane"]).select(
-        "row", "source_no", "start", "end", "first",
+    blocks = laid.join(lane_blocks, ["source_no", "lane"]).select(
+        "row", "doc_id", "source_no", "start", "end", "first",
         F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words))).alias("b"),
-    ).select(
-        "row", "source_no", (F.col("first") + F.col("b")).alias("block"),
-        (F.least(F.col("end"), (F.col("b") + 1) * block_words) - F.greatest(F.col("start"), F.col("b") * block_words))
-        .alias("words"),
+    ).withColumn("from", F.greatest(F.col("start"), F.col("b") * block_words)).select(
+        "row", "doc_id", "source_no", (F.col("first") + F.col("b")).alias("block"),
+        (F.col("from") - F.col("b") * block_words).alias("position"), (F.col("from") - F.col("start")).alias("start"),
+        (F.least(F.col("end"), (F.col("b") + 1) * block_words) - F.col("from")).alias("words"),
     )
-    uses = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
-    taken = spans.join(uses, ["source_no", "block"]).groupBy("row").agg(
-        F.sum(F.col("words") * F.col("uses")).alias("taken")
+    spans = written_table(
+        slots.join(blocks, ["source_no", "block"])
+        .select("shard", "slot", "position", "source_no", "block", "row", "doc_id", "start", "words"), "mix"
     )
+    taken = spans.groupBy("row").agg(F.sum("words").alias("taken"))
     mixed = placed.join(taken, "row", "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
-    return mixed, slots
+    return mixed, spans.drop("row")
 
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame, seed: int = 17, id_col: str = "doc_id") -> DataFrame:
     """The documents, each as often as the mix takes it.
 
-    The words taken over the size, rounded up or down at random in proportion
-    to its fraction, so that a source keeps its share of the mix.
+    The words taken over the size, rounded up or down. What rounding adds or
+    leaves out is carried on to the next shorter document of the source, so that
+    the source's words meet its target however long its documents are.
     """
-    share = F.col("taken") / F.col("size")
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    copies = mixed.filter("taken > 0").groupBy("doc_id").agg(F.max(share).alias("share")).select(
-        F.col("doc_id").alias("_mixed_id"), F.floor(F.col("share") + chance).cast("int").alias("_copies")
+    one = mixed.filter("taken > 0").groupBy("doc_id").agg(
+        F.min("source").alias("source"), F.max("source_size").alias("source_size"),
+        F.sum("size").alias("size"), F.sum("taken").alias("taken"),
+    )
+    part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("source_size") / ROUNDED_WORDS))
+    parts = one.groupBy("source", part.alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct("size", "doc_id", "taken")), asc=False).alias("held")
+    )
+
+    def carry_on(state: Column, doc: Column) -> Column:
+        whole = F.floor(doc.taken / doc["size"])
+        rest = doc.taken - whole * doc["size"]
+        up = ((rest > 0) & ((state.left + rest) * 2 >= doc["size"])).cast("long")
+        return F.struct(
+            (state.left + rest - up * doc["size"]).alias("left"), F.concat(state.copies, F.array(whole + up)).alias("copies")
+        )
+
+    none = F.struct(F.lit(0).cast("long").alias("left"), F.array().cast("array<bigint>").alias("copies"))
+    rounded = parts.select("held", F.aggregate("held", none, carry_on).copies.alias("copies"))
+    copies = rounded.select(F.explode(F.arrays_zip("held", "copies")).alias("one")).select(
+        F.col("one.held.doc_id").alias("_mixed_id"), F.col("one.copies").cast("int").alias("_copies")
     ).filter("_copies > 0")
     return (
         docs.join(copies, docs[id_col] == F.col("_mixed_id"))
