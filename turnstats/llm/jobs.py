@@ -14,6 +14,7 @@ from turnstats.llm.embedding_dedup import link_vectors
 from turnstats.llm.exact_dedup import exact_duplicates
 from turnstats.llm.mixing import mix_documents
 from turnstats.llm.packing import pack_sequences, with_checksums
+from turnstats.llm.repeated_text import remove_repeats
 from turnstats.llm.turn_repair import repair_conversations
 from turnstats.llm.vector_codes import compress_vectors
 from turnstats.session import apply_job_conf, table_path, written_table
@@ -140,3 +141,12 @@ def conversation_repairs(conversations: DataFrame, known: DataFrame) -> DataFram
         F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("repaired_sha256", F.lit(sha256().hexdigest())).alias("repaired_sha256"),
     )
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, with a digest of the rest."""
+    done = remove_repeats(read_table(spark, data_dir, "documents"))
+    return done.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
