@@ -27,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstats.llm.tokens import text_slices
@@ -36,7 +36,7 @@ from turnstats.session import written_table
 ANCHOR = 16
 AT_ONCE = 1 << 16  # positions named at once; their names fit in a processor's cache
 PIECE = 48  # most strings in a piece; less than `length`, so that its first and last string cover it
-FILTER_BITS = 27  # 16 MB; raise it with the amount of repeated text
+FILTER_BITS = 26  # 8 MB; raise it with the amount of repeated text
 LAST = np.iinfo(np.int64).max
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -127,14 +127,17 @@ def _signed(names: np.ndarray) -> pa.Array:
 
 
 class NameFilter:
-    """A set of names as a bitmap over their leading bits; it may hold more than it was given."""
+    """A set of names as a bitmap over their leading bits, sent to each worker once.
 
-    def __init__(self, bits: np.ndarray):
-        self.bits, self.shift = bits, np.uint64(62 - len(bits).bit_length())
+    It may hold more names than it was given.
+    """
+
+    def __init__(self, spark: SparkSession, bitmap: np.ndarray):
+        self.bitmap, self.shift = spark.sparkContext.broadcast(bitmap), np.uint64(62 - len(bitmap).bit_length())
 
     def has(self, names: np.ndarray) -> np.ndarray:
         at = names >> self.shift
-        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return (self.bitmap.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _blocks(names: np.ndarray, groups: int) -> pa.RecordBatch:
@@ -192,9 +195,10 @@ def filter_of(
     schema = "part int, names binary"
     parts = rows.mapInArrow(pack, schema).repartition("part").sortWithinPartitions("part").mapInArrow(mark, schema)
     whole, size = np.zeros(1 << (bits - 3), np.uint8), 1 << (bits - groups - 3)
-    for part, found in parts.toLocalIterator():  # 2 ** (bits - 3) bytes in all
-        whole[part * size : (part + 1) * size] = np.frombuffer(found, np.uint8)
-    return NameFilter(whole)
+    found = parts.toArrow()  # 2 ** (bits - 3) bytes at most
+    for part, marks in zip(found["part"].to_pylist(), found["names"].to_pylist(), strict=True):
+        whole[part * size : (part + 1) * size] = np.frombuffer(marks, np.uint8)
+    return NameFilter(rows.sparkSession, whole)
 
 
 def repeated_spans(texts: DataFrame, length: int = 50, filter_bits: int = FILTER_BITS) -> DataFrame:
