@@ -140,23 +140,26 @@ class NameFilter:
         return (self.bitmap.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+KEPT = 6  # leading bytes of a name that decide whether it is in a filter
+
+
 def _blocks(names: np.ndarray, groups: int) -> pa.RecordBatch:
     """Sorted names, packed into one row for each group of leading bits."""
     edges = np.searchsorted(names >> np.uint64(64 - groups), np.arange((1 << groups) + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(edges))
-    packed = [names[edges[g] : edges[g + 1]].tobytes() for g in full]
+    leading = names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEPT :]
+    packed = [leading[edges[g] : edges[g + 1]].tobytes() for g in full]
     return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(packed, pa.binary())], ["part", "names"])
 
 
 def filter_of(
-    rows: DataFrame, names_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], least: int = 1, bits: int = FILTER_BITS
+    rows: DataFrame, names_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], least: int, bits: int, groups: int
 ) -> NameFilter:
     """The names that at least `least` (1 or 2) documents have.
 
     `names_of` gives the names in a batch and the document of each. Names meet by their
-    leading bits, at most twice from one batch, so a very common one stays small.
+    first `groups` bits, at most twice from one batch, so a very common one stays small.
     """
-    groups = min(bits - 3, max(8, (rows.rdd.getNumPartitions() * 16).bit_length()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in (text_slices(whole) if "text" in whole.schema.names else [whole])):
@@ -172,7 +175,10 @@ def filter_of(
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def marked(part: int, held: list[bytes]) -> pa.RecordBatch:
-            names = np.sort(np.frombuffer(b"".join(held), np.uint64))
+            leading = np.frombuffer(b"".join(held), np.uint8).reshape(-1, KEPT)
+            names = np.zeros((len(leading), 8), np.uint8)
+            names[:, 8 - KEPT :] = leading
+            names = np.sort(names.view("<u8").ravel())
             if least > 1:
                 names = names[1:][names[1:] == names[:-1]]
             at = (names >> np.uint64(64 - bits)).astype(np.int64) - (part << (bits - groups))
@@ -242,30 +248,34 @@ def repeated_spans(texts: DataFrame, length: int = 50, filter_bits: int = FILTER
         found = texts.mapInArrow(run, "anchor long, name long, first long, last long")
         return found.groupBy("anchor", "name").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-    anchors = filter_of(texts, names(lambda p, ids: p, "anchor"), 2, filter_bits)
+    # More groups for more tasks, so that a group stays small.
+    size = filter_bits, min(filter_bits - 3, max(8, (texts.rdd.getNumPartitions() * 16).bit_length()))
+    anchors = filter_of(texts, names(lambda p, ids: p, "anchor"), 2, *size)
 
     def open_pieces(p: Pieces, ids: np.ndarray) -> Pieces:
         return p.of(anchors.has(p.anchor))
 
     pieces = written_table(first_copies(open_pieces), "text-pieces")
     mixed = pieces.groupBy("anchor").agg(F.min("name").alias("low"), F.max("name").alias("high")).filter("low <> high")
-    unclear = pieces.join(mixed, "anchor", "left_semi").select("name", "first")
 
     def in_document(name: np.ndarray, ids: np.ndarray) -> np.ndarray:
         return joined(name, ids.view(np.uint64))
 
+    def unsigned(column: str) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+        return lambda batch: (np.asarray(batch[column]).view(np.uint64), np.asarray(batch[column]))
+
     def of_first(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         ids = np.asarray(batch["first"])
         return in_document(np.asarray(batch["name"]).view(np.uint64), ids), ids
 
-    firsts = filter_of(unclear, of_first, 1, filter_bits)
+    unclear, firsts = filter_of(mixed, unsigned("anchor"), 1, *size), filter_of(pieces, of_first, 1, *size)
 
     def open_strings(p: Pieces, ids: np.ndarray) -> Pieces:
         """Single strings of first copies whose anchor other pieces share."""
-        p = open_pieces(p, ids)
+        p = p.of(unclear.has(p.anchor))
         return p.of(firsts.has(in_document(p.name, ids[p.row]))).cut(1)
 
-    again = filter_of(texts, names(open_strings, "name"), 2, filter_bits)
+    again = filter_of(texts, names(open_strings, "name"), 2, *size)
 
     def repeated_strings(p: Pieces, ids: np.ndarray) -> Pieces:
         p = open_strings(p, ids)
@@ -273,7 +283,7 @@ def repeated_spans(texts: DataFrame, length: int = 50, filter_bits: int = FILTER
 
     known = pieces.unionByName(first_copies(repeated_strings)).filter("first < last").select("anchor", "name", "first")
     known = written_table(known, "repeated-text")
-    shared = filter_of(known, lambda b: (np.asarray(b["name"]).view(np.uint64), np.asarray(b["first"])), 1, filter_bits)
+    shared = filter_of(known, unsigned("name"), 1, *size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ("anchor", "name", "row", "start", "count")
