@@ -44,5 +44,7 @@ def test_matches_reference_sql(spark, sf001, duck, name):
     "report", ["declared_win_check", "player_records", "single_game_player", "winning_initial_column"]
 )
 def test_reports_validate_the_log_once(spark, sf0001, report):
-    plan = getattr(reports, report)(spark, sf0001)
-    assert not [path for path in plan.inputFiles() if "game_moves" in path]
+    """Later reads of the log leave rejected games out by key instead of judging every game again."""
+    job = getattr(reports, report)(spark, sf0001)
+    assert "player_count" not in job._jdf.queryExecution().analyzed().toString()
+    assert [path for path in job.inputFiles() if "rejected-games" in path]

@@ -42,6 +42,7 @@ def _numbering(moves: DataFrame) -> DataFrame:
         F.min("move_number").alias("min_move"),
         F.max("move_number").alias("max_move"),
         F.max(F.coalesce((col < 1) | (col > GRID_SIZE), F.lit(True))).alias("bad_column"),
+        F.greatest(*[F.count_if(col == c) for c in range(1, GRID_SIZE + 1)]).alias("fullest_column"),
     )
 
 
@@ -57,18 +58,11 @@ def _well_numbered(stats: DataFrame) -> DataFrame:
 
 def final_board(dedup: DataFrame) -> DataFrame:
     """The cell each token of every playable game lands in (row 1 is the bottom)."""
-    stats = _well_numbered(_numbering(dedup)).filter(~F.col("bad_column") & (F.col("n_rows") <= GRID_SIZE**2))
-    rows = dedup.join(stats.select("game_id"), "game_id", "left_semi")
-    per_column = Window.partitionBy("game_id", "column_no")
-    placed = rows.withColumns(
-        {
-            "row_no": F.row_number().over(per_column.orderBy("move_number")).cast("int"),
-            "_col_moves": F.count(F.lit(1)).over(per_column),
-        }
-    )
-    overfull = placed.groupBy("game_id").agg(F.max("_col_moves").alias("_m")).filter(F.col("_m") > GRID_SIZE)
-    return placed.join(overfull, "game_id", "left_anti").select(
-        "game_id", "move_number", "player_id", "column_no", "row_no"
+    playable = ~F.col("bad_column") & (F.col("fullest_column") <= GRID_SIZE)
+    games = _well_numbered(_numbering(dedup)).filter(playable).select("game_id")
+    per_column = Window.partitionBy("game_id", "column_no").orderBy("move_number")
+    return dedup.join(games, "game_id", "left_semi").select(
+        "game_id", "move_number", "player_id", "column_no", F.row_number().over(per_column).cast("int").alias("row_no")
     )
 
 

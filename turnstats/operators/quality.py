@@ -113,6 +113,17 @@ def typed_moves(marked: DataFrame) -> DataFrame:
     )
 
 
+def rejected_games(moves: DataFrame, keys: Sequence[str] = LOAD_KEYS, **rule_args) -> DataFrame:
+    """The keys of the groups of rows that fail."""
+    return game_verdicts(moves, keys, **rule_args).filter(~F.col("passed")).select(*keys)
+
+
+def without_rejected(moves: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Typed rows of the games whose keys are not in `rejected`; rows without a game id are left out."""
+    kept = moves.filter(F.col("game_id").isNotNull()).join(rejected, rejected.columns, "left_anti")
+    return typed_moves(kept.withColumn("passed", F.lit(True)))
+
+
 def rejected_moves(marked: DataFrame) -> DataFrame:
     """Rejected rows exactly as staged."""
     return marked.filter(~F.col("passed")).drop("passed")

@@ -2,8 +2,9 @@
 
 Each property is a DataFrame plan: nothing runs until a job triggers an action,
 and Catalyst prunes whatever a job does not use. The one exception is the
-accepted moves, which most reports read several times: they are validated once
-per job and written to the shared folder.
+validation of the moves, which most reports need several times: the keys of the
+rejected games are written to the shared folder once per job, and each later read
+of the log takes only its own columns and leaves those games out.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from turnstats.sources.tables import read_game_moves, read_player_pages
 class Games:
     """Move-log views: validated rows, participation, summaries and outcomes.
 
-    With `one_pass` the accepted moves are not written first, for jobs that read
-    them only once.
+    With `one_pass` the rejected games are not written first, for jobs that read
+    the accepted moves only once.
     """
 
     def __init__(
@@ -45,8 +46,10 @@ class Games:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        rows = quality.typed_moves(self.marked)
-        return rows if self.one_pass else written_table(rows, "accepted-moves")
+        if self.one_pass:
+            return quality.typed_moves(self.marked)
+        rejected = written_table(quality.rejected_games(self.staged, self.keys), "rejected-games")
+        return quality.without_rejected(self.staged, rejected)
 
     @cached_property
     def rejected(self) -> DataFrame:
