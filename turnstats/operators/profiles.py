@@ -6,7 +6,7 @@ Input is `players.accepted_records`: `player_id`, `profile` (Variant),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstats.functions.json import get_text, get_value, is_object, json_text
@@ -227,3 +227,26 @@ def registration_cohort_activity(latest: DataFrame, pairs: DataFrame) -> DataFra
         F.coalesce("active_players", F.lit(0)).cast("bigint").alias("active_players"),
         F.coalesce("games", F.lit(0)).cast("bigint").alias("games"),
     )
+
+
+def profile_as_of_game(accepted: DataFrame, history: DataFrame) -> DataFrame:
+    """Every known player of every game with the profile version that was valid when it was played.
+
+    A game is as old as its earliest accepted row. A player's versions travel as one
+    row, at most one version a load, so a player with many games has them looked up,
+    not multiplied. Without a version of that time the profile columns are null.
+    """
+    pairs = accepted.groupBy("game_id", "player_id").agg(F.min("create_timestamp").alias("first"))
+    played = pairs.select("game_id", "player_id", F.min("first").over(Window.partitionBy("game_id")).alias("played_at"))
+    fields = ["version", "nationality", "email_address"]
+    versions = history.groupBy("player_id").agg(
+        F.collect_list(F.struct("valid_from", "valid_to", *fields)).alias("versions")
+    )
+
+    def valid(version: Column) -> Column:
+        ended = F.coalesce(version["valid_to"] <= F.col("played_at"), F.lit(False))
+        return (version["valid_from"] <= F.col("played_at")) & ~ended
+
+    known = played.filter(F.col("player_id").isNotNull()).join(versions, "player_id", "left")
+    then = F.get(F.filter("versions", valid), F.lit(0))
+    return known.select("game_id", "player_id", "played_at", *[then[f].alias(f) for f in fields])
