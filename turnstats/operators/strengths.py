@@ -2,9 +2,9 @@
 
 A player of strength p is expected to score p / (p + r) against one of strength r.
 The strengths sought are those at which every player's expected scores add up to the
-real ones. Each round divides a player's score by what one point of strength earned
-them (one join over the pairs that met), which always gets closer. To get there in
-tens of rounds instead of hundreds, the next strengths are the mix of the last few
+real ones. Each round moves every player to where their own scores would balance if
+nobody else moved (a Newton step, from one join over the pairs that met). To get there
+in tens of rounds instead of hundreds, the next strengths are the mix of the last few
 rounds whose remaining errors cancel best (Anderson acceleration); for that, only a
 small matrix of sums reaches the driver.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from turnstats.operators.outcomes import two_player_decided
 from turnstats.session import written_table
 
-REMEMBERED = 6  # rounds that are mixed
+REMEMBERED = 8  # rounds that are mixed
 
 
 def scored_pairs(pairs: DataFrame, decided: DataFrame) -> DataFrame:
@@ -39,13 +39,17 @@ def scored_pairs(pairs: DataFrame, decided: DataFrame) -> DataFrame:
     )
 
 
-def _both_sides(met: DataFrame, a: str, b: str) -> DataFrame:
-    """One row for each player of each pair: `player_id`, `games`, `value`."""
-    side = lambda player, value: F.struct(F.col(player).alias("player_id"), "games", F.col(value).alias("value"))
-    return met.select(F.explode(F.array(side("player_a", a), side("player_b", b))).alias("s")).select("s.*")
+def _per_player(met: DataFrame, **columns: tuple[str, str]) -> DataFrame:
+    """Sums over all pairs of each player. `columns`: for each sum, the column of player a and that of player b."""
+    sides = [
+        F.struct(F.col(player).alias("player_id"), *[F.col(c[i]).alias(name) for name, c in columns.items()])
+        for i, player in enumerate(("player_a", "player_b"))
+    ]
+    rows = met.select(F.explode(F.array(*sides)).alias("s")).select("s.*")
+    return rows.groupBy("player_id").agg(*[F.sum(name).alias(name) for name in columns])
 
 
-def player_strengths(pairs: DataFrame, decided: DataFrame, tolerance: float = 1e-11) -> DataFrame:
+def player_strengths(pairs: DataFrame, decided: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """`player_id`, `strength` and `games` of every player in decided games between two players.
 
     Each player has two further games against a notional opponent of strength 1, one won
@@ -53,24 +57,26 @@ def player_strengths(pairs: DataFrame, decided: DataFrame, tolerance: float = 1e
     work stops when no strength changes by more than `tolerance`, relatively.
     """
     met = written_table(scored_pairs(pairs, decided), "player-pairs")
-    totals = _both_sides(met, "a_score", "b_score").groupBy("player_id").agg(
-        F.sum("games").alias("games"), (F.sum("value") + 1).alias("score")
-    )
+    totals = _per_player(met, games=("games", "games"), score=("a_score", "b_score"))
     none = F.array().cast("array<double>")
     state = written_table(totals.select("*", F.lit(0.0).alias("log"), none.alias("next"), none.alias("off")), "strengths")
     best = float("inf")
     while True:
         now = state.select("player_id", F.exp("log").alias("p"))
-        share = (
-            met.join(now.toDF("player_a", "_a"), "player_a").join(now.toDF("player_b", "_b"), "player_b")
-            .withColumn("earned", F.col("games") / (F.col("_a") + F.col("_b")))
+        joined = met.join(now.toDF("player_a", "_a"), "player_a").join(now.toDF("player_b", "_b"), "player_b")
+        rate = F.col("games") / (F.col("_a") + F.col("_b"))
+        shares = joined.select(
+            "player_a", "player_b", rate.alias("rate"), (rate * F.col("_a") * F.col("_b") / (F.col("_a") + F.col("_b"))).alias("bend")
         )
-        earned = _both_sides(share, "earned", "earned").groupBy("player_id").agg(F.sum("value").alias("earned"))
-        step = F.log(F.col("score") / (F.col("earned") + 2 / (F.exp("log") + 1)))
-        moved = state.join(earned, "player_id").select(
-            "player_id", "games", "score", "log",
-            F.slice(F.concat(F.array(step), "next"), 1, REMEMBERED).alias("next"),
-            F.slice(F.concat(F.array(step - F.col("log")), "off"), 1, REMEMBERED).alias("off"),
+        sums = _per_player(shares, rate=("rate", "rate"), bend=("bend", "bend"))
+        p = F.exp("log")
+        surplus = F.col("score") + 1 - p * F.col("rate") - 2 * p / (p + 1)
+        step = surplus / (F.col("bend") + 2 * p / (p + 1) ** 2)
+        step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step))
+        moved = state.join(sums, "player_id").select(
+            "player_id", "games", "score",
+            F.slice(F.concat(F.array(F.col("log") + step), "next"), 1, REMEMBERED).alias("next"),
+            F.slice(F.concat(F.array(step), "off"), 1, REMEMBERED).alias("off"),
         )
         moved = written_table(moved, "strengths")
         sums = moved.agg(
@@ -80,7 +86,7 @@ def player_strengths(pairs: DataFrame, decided: DataFrame, tolerance: float = 1e
         furthest = sums[0] or 0.0
         if furthest < tolerance:
             return moved.select("player_id", F.exp(F.get("next", F.lit(0))).alias("strength"), "games")
-        weights = _mix([s for s in sums[1:] if s is not None]) if furthest < 2 * best else [1.0]
+        weights = _mix([s for s in sums[1:] if s is not None]) if furthest < 100 * best else [1.0]
         best = min(best, furthest)
         mixed = sum(F.lit(w) * F.col("next")[i] for i, w in enumerate(weights))
         keep = len(weights)
