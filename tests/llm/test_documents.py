@@ -16,7 +16,7 @@ from turnstats.llm.mixing import mix_documents, repeat_documents
 from turnstats.llm.packing import pack_sequences, plan_packing, with_checksums
 from turnstats.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 from turnstats.llm.token_counts import count_tokens, prefix_counts
-from turnstats.llm.tokens import load_tokenizer
+from turnstats.llm.tokens import load_tokenizer, token_ids
 from turnstats.operators.graph import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,6 +162,18 @@ def test_token_counts_and_cuts(docs, texts):
         assert [table.of(word[:i]) for i in range(len(word) + 1)] == [length(word[:i]) for i in range(len(word) + 1)]
 
 
+def test_tokens_of_letters_from_all_scripts():
+    """Random strings over every letter up to the Greek and Cyrillic ones, and some beyond."""
+    rng = random.Random(8)
+    letters = [chr(c) for c in range(0x21, 0x530) if chr(c).isprintable()] + list("KÅẞßİıǅ日ﬁ𝔄'’")
+    made = ["Ɗan Ɓangare Ɛna Ɔman ȺȾ"] + ["".join(rng.choices(letters[: rng.choice([94, 500, None])], k=rng.randrange(1, 9))) for _ in range(6000)]
+    tokenizer, ids, counts = load_tokenizer(), token_ids(), prefix_counts()
+    for text in made + letters:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.of(text), "<u4").tolist() == expected, text
+        assert counts.of(text) == len(expected), text
+
+
 def test_packed_pieces_hold_the_tokens(docs, texts):
     packed = pack_sequences(docs, capacity=128)
     rows = with_checksums(packed).collect()

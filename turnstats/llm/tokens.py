@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
 KEPT = 200_000  # words remembered by one worker
-TEXT_BYTES = 24 << 20  # text handled at once
+TEXT_BYTES = 6 << 20  # text handled at once
 
 # Below this code point lower-casing and composition work character by character.
 PLAIN = 0x250
@@ -108,12 +108,13 @@ class PieceTable(dict):
         return found
 
     def __missing__(self, piece: str):
+        small = piece.lower()  # some letters leave the plain range with this, others enter it
         if piece.isascii() and piece.isalpha():
-            found = self._word(piece.lower())
-        elif NOT_PLAIN.search(piece) or any(s in piece for s in self.special):
+            found = self._word(small)
+        elif NOT_PLAIN.search(piece) or NOT_PLAIN.search(small) or any(s in piece for s in self.special):
             found = self.of_odd_piece(piece)
         else:
-            found = self.combine([self._word(w) for w in WORDS.findall(piece.lower())])
+            found = self.combine([self._word(w) for w in WORDS.findall(small)])
         if len(self) < self.limit // 3:
             self[piece] = found
         return found
