@@ -12,7 +12,6 @@ probability is learnt from the examples themselves, each judged by the others.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
@@ -20,6 +19,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,29 +200,41 @@ def strengths(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int)
     return np.maximum((toxic - expected) / spread, 0) + LEAST_WEIGHT
 
 
-def _example_words(examples: DataFrame, kind: str) -> pa.Table:
-    """`doc_id`, `label`, and the different words of each example with their counts, in a fixed order."""
+def _number_words(examples: DataFrame) -> dict[bytes, int]:
+    """A number for each different word of the examples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [words_of(t.as_py()) for t in batch["text"]]
-            held = [Counter(words) for words in own]
-            marks = [zlib.crc32(b" ".join(words)) for words in own]
+            found = set().union(*(words_of(t.as_py()) for t in batch["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary())], ["word"])
+
+    words = examples.select("text").mapInArrow(run, "word binary").distinct().toArrow()["word"].to_pylist()
+    return {word: i for i, word in enumerate(sorted(words))}
+
+
+def _example_words(examples: DataFrame, shared: Broadcast, kind: str) -> pa.Table:
+    """`doc_id`, `label`, and the numbers of the different words of each example with their counts, in a fixed order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            held = [known_words(text, shared.value) for text in texts]
+            marks = [zlib.crc32(b" ".join(words_of(text))) for text in texts]
+            numbers = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["_label"], pa.array(marks, pa.int64()), pa.array([list(h) for h in held], pa.list_(pa.binary())),
-                 pa.array([list(h.values()) for h in held], pa.list_(pa.int32()))], ["doc_id", "label", "mark", "words", "counts"]
+                [batch["doc_id"], batch["_label"], pa.array(marks, pa.int64()), pa.array([w for w, _ in held], numbers),
+                 pa.array([c.astype(np.int32) for _, c in held], numbers)], ["doc_id", "label", "mark", "words", "counts"]
             )
 
     rows = examples.select("doc_id", "_label", "text").mapInArrow(
-        run, f"doc_id {kind}, label int, mark long, words array<binary>, counts array<int>"
+        run, f"doc_id {kind}, label int, mark long, words array<int>, counts array<int>"
     ).toArrow()
     keys = list(zip(map(str, rows["doc_id"].to_pylist()), rows["label"].to_pylist(), rows["mark"].to_pylist(), strict=True))
     return rows.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64())).combine_chunks()
 
 
-def _documents_holding(texts: DataFrame, number: dict[bytes, int]) -> tuple[np.ndarray, int]:
-    """How many of the texts hold each word, and how many texts there are."""
-    shared = texts.sparkSession.sparkContext.broadcast(number)
+def _documents_holding(texts: DataFrame, shared: Broadcast) -> tuple[np.ndarray, int]:
+    """How many of the texts hold each numbered word, and how many texts there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = np.zeros(len(shared.value), np.int64), 0
@@ -236,21 +248,20 @@ def _documents_holding(texts: DataFrame, number: dict[bytes, int]) -> tuple[np.n
         )
 
     found = texts.mapInArrow(run, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    holding = np.zeros(len(number) + 1, np.int64)  # the last one is for number -1, the texts themselves
+    holding = np.zeros(len(shared.value) + 1, np.int64)  # the last one is for number -1, the texts themselves
     holding[found["word"].to_numpy()] = found["n"].to_numpy()
     return holding[:-1], int(holding[-1])
 
 
 def fit_toxicity(whole: DataFrame, examples: DataFrame) -> ToxicityModel:
     """Learn from `examples` (`doc_id`, `text`, `_label`), with the word rarity of `whole`."""
-    rows = _example_words(examples, whole.schema["doc_id"].dataType.simpleString())
+    number = _number_words(examples)
+    shared = whole.sparkSession.sparkContext.broadcast(number)
+    holding, total = _documents_holding(whole.select("text"), shared)
+    rows = _example_words(examples, shared, whole.schema["doc_id"].dataType.simpleString())
     label = rows["label"].to_numpy()
     sizes = np.asarray(pc.list_value_length(rows["words"]), np.int64)
-    coded = rows["words"].combine_chunks().flatten().dictionary_encode()
-    words = np.asarray(coded.indices)
-    number = {w: i for i, w in enumerate(coded.dictionary.to_pylist())}
-    counts = rows["counts"].combine_chunks().flatten().to_numpy()
-    holding, total = _documents_holding(whole.select("text"), number)
+    words, counts = (rows[c].combine_chunks().flatten().to_numpy() for c in ("words", "counts"))
     toxic = np.bincount(words, np.repeat(label, sizes), len(number))
     clean = np.bincount(words, minlength=len(number)) - toxic
     value = np.log((1 + total) / (1 + holding)) + 1
@@ -259,7 +270,7 @@ def fit_toxicity(whole: DataFrame, examples: DataFrame) -> ToxicityModel:
     cuts = np.concatenate(([0], np.cumsum(sizes)))
     vectors = [(words[a:z], weigh(counts[a:z], value[words[a:z]])) for a, z in zip(cuts, cuts[1:], strict=False) if z > a]
     plain, ids = label[sizes == 0], rows["doc_id"].filter(pa.array(sizes > 0)).to_pylist()
-    del rows, coded, words, counts  # the index needs this memory
+    del rows, words, counts  # the index needs this memory
     prior = (plain.sum() + 0.5) / (len(plain) + 10)
     model = ToxicityModel(number, value, BlockMaxIndex(vectors, len(number)), label[sizes > 0], ids, prior)
     if vectors:
