@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstats.llm.exact_dedup import exact_duplicates
 from turnstats.llm.mixing import mix_documents, repeat_documents
-from turnstats.llm.packing import pack_sequences, plan_packing, with_checksums
+from turnstats.llm.packing import pack_sequences, plan_packing
 from turnstats.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 from turnstats.llm.token_counts import count_tokens, prefix_counts
 from turnstats.llm.tokens import load_tokenizer, token_ids
@@ -176,7 +176,7 @@ def test_tokens_of_letters_from_all_scripts():
 
 def test_packed_pieces_hold_the_tokens(docs, texts):
     packed = pack_sequences(docs, capacity=128)
-    rows = with_checksums(packed).collect()
+    rows = pack_sequences(docs, capacity=128, with_ids=False).collect()
     held = {(r.doc_id, r.piece): r.ids for r in packed.collect()}
     by_doc, by_sequence = {}, {}
     for r in rows:

@@ -13,7 +13,7 @@ from turnstats.llm import chat, html_text, quality, simhash, token_counts, toxic
 from turnstats.llm.embedding_dedup import link_vectors
 from turnstats.llm.exact_dedup import exact_duplicates
 from turnstats.llm.mixing import mix_documents
-from turnstats.llm.packing import pack_sequences, with_checksums
+from turnstats.llm.packing import pack_sequences
 from turnstats.llm.repeated_text import remove_repeats
 from turnstats.llm.turn_repair import repair_conversations
 from turnstats.llm.vector_codes import compress_vectors
@@ -57,7 +57,7 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document's tokens lie in the training sequences, with a checksum of the tokens."""
-    return with_checksums(pack_sequences(read_table(spark, data_dir, "documents")))
+    return pack_sequences(read_table(spark, data_dir, "documents"), with_ids=False)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,9 +153,10 @@ def token_pieces(
 ) -> DataFrame:
     """Documents as token ids with `end_id` behind them, cut into pieces of `capacity` ids.
 
-    Columns: `doc_id`, `piece`, `start`, `length`, `ids`, and `task` and `nth`: the
-    task that made the piece, and its number among the task's pieces of that
-    length. A null text counts as empty.
+    Columns: `doc_id`, `piece`, `start`, `length`, `ids`, `ids_crc32` (CRC-32 of the ids
+    as little-endian 32-bit integers), and `task` and `nth`: the task that made the
+    piece, and its number among the task's pieces of that length. A null text
+    counts as empty.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -182,24 +183,29 @@ def token_pieces(
             nth = np.empty(len(row), np.int64)
             nth[by_length] = np.arange(len(row)) - np.searchsorted(sorted_, sorted_) + seen[sorted_]
             seen += np.bincount(length, minlength=capacity + 1)
-            held = pa.ListArray.from_arrays(pa.array(np.append(heads[row] + start, len(stream)).astype(np.int32)), pa.array(stream))
+            edges = np.append(heads[row] + start, len(stream))
+            held = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(stream))
+            data, edges = memoryview(np.ascontiguousarray(stream, "<i4")).cast("B"), (edges * 4).tolist()
+            sums = [zlib.crc32(data[a:z]) for a, z in zip(edges, edges[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), held,
-                 pa.array(np.full(len(row), task, np.int32)), pa.array(nth)],
-                ["doc_id", "piece", "start", "length", "ids", "task", "nth"],
+                 pa.array(sums, pa.int64()), pa.array(np.full(len(row), task, np.int32)), pa.array(nth)],
+                ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "task", "nth"],
             )
 
-    return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids array<int>, task int, nth long")
+    return rows.mapInArrow(
+        run, f"doc_id {kind}, piece int, start long, length long, ids array<int>, ids_crc32 long, task int, nth long"
+    )
 
 
 def pack_sequences(
     docs: DataFrame, capacity: int = 2048, vocabulary: str = WORD_BPE, end_id: int = 0, groups: int = GROUPS,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True,
 ) -> DataFrame:
     """Every piece of every document with its token ids, its `sequence_id` and its `offset` there.
 
-    Columns: `doc_id`, `piece`, `start`, `length`, `ids`, `sequence_id`,
-    `offset`. Sequences hold at most `capacity` ids without gaps. Null and empty
+    Columns: `doc_id`, `piece`, `start`, `length`, `ids` (left out, and not read again,
+    without `with_ids`), `ids_crc32`, `sequence_id`, `offset`. Sequences hold at most `capacity` ids without gaps. Null and empty
     texts give one piece with the end id alone; repeated rows are packed each.
     """
     pieces = written_table(token_pieces(docs, capacity, vocabulary, end_id, id_col, text_col), "pieces")
@@ -212,6 +218,7 @@ def pack_sequences(
     counts = dict(zip(lengths.tolist(), np.add.reduceat(n, heads).tolist() if len(n) else [], strict=True))
     before = np.cumsum(n) - n
     before -= before[np.searchsorted(length, length)] if len(n) else 0
+    pieces = pieces if with_ids else pieces.drop("ids")
     return _seat(pieces, length << 32 | task, before, plan_packing(counts, capacity, groups))
 
 
@@ -230,7 +237,7 @@ def _seat(pieces: DataFrame, parts: np.ndarray, before: np.ndarray, placed: list
     rank = total - total[heads] if len(placed) else total
     width = np.int64(1) << 48  # more than the pieces of one length
     keys = length * width + rank
-    columns = ["doc_id", "piece", "start", "length", "ids"]
+    columns = [c for c in pieces.columns if c not in ("task", "nth")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,18 +252,3 @@ def _seat(pieces: DataFrame, parts: np.ndarray, before: np.ndarray, placed: list
 
     kinds = ", ".join(f"{c} {pieces.schema[c].dataType.simpleString()}" for c in columns)
     return pieces.mapInArrow(run, f"{kinds}, sequence_id long, offset long")
-
-
-def with_checksums(packed: DataFrame) -> DataFrame:
-    """Packed pieces with `ids_crc32`, the CRC-32 of the ids as little-endian 32-bit integers, in place of `ids`."""
-    columns = ["ids_crc32" if c == "ids" else c for c in packed.columns]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
-            stream, cuts = memoryview(np.asarray(ids.values, "<i4")).cast("B"), (np.asarray(ids.offsets, np.int64) * 4).tolist()
-            sums = pa.array([zlib.crc32(stream[a:z]) for a, z in zip(cuts, cuts[1:], strict=False)], pa.int64())
-            yield pa.RecordBatch.from_arrays([sums if c == "ids_crc32" else batch[c] for c in columns], columns)
-
-    kinds = ", ".join("ids_crc32 long" if c == "ids_crc32" else f"{c} {packed.schema[c].dataType.simpleString()}" for c in columns)
-    return packed.mapInArrow(run, kinds)
