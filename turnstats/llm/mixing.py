@@ -146,8 +146,9 @@ def mix_documents(
         (F.col("from") - F.col("b") * block_words).alias("position"), (F.col("from") - F.col("start")).alias("start"),
         (F.least(F.col("end"), (F.col("b") + 1) * block_words) - F.col("from")).alias("words"),
     )
+    # Spark takes the slots for as few as the runs they come from, and would broadcast them all.
     spans = written_table(
-        slots.join(blocks, ["source_no", "block"])
+        slots.hint("merge").join(blocks, ["source_no", "block"])
         .select("shard", "slot", "position", "source_no", "block", "row", "doc_id", "start", "words"), "mix"
     )
     taken = spans.groupBy("row").agg(F.sum("words").alias("taken"))
