@@ -1,9 +1,10 @@
 """Main text of web pages, without the template that a site puts around it.
 
 A first pass hashes the element subtrees of each page and Spark counts, per
-host, on how many pages each one occurs. A second pass deletes the subtrees
-that recur, along with elements that never hold article text, and reads the
-rest block by block. Text blocks of an article are never counted: a sentence
+host, beside how many different main texts each one occurs. A second pass deletes
+the subtrees that recur, along with elements that never hold article text, and
+reads the rest block by block. Copies of an article count once, so an article on
+many pages stays whole. Text blocks of an article are never counted: a sentence
 that an author repeats is still the article's.
 """
 
@@ -12,8 +13,9 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,15 +39,21 @@ BLOCKS = {
     "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | NEVER_TEXT
 CONTENT = {"article", "main"}
+CONTAINERS = {"div", "section", "ul", "ol", "table"}  # what an article may hold that is not its own
 # Elements that end when one of these starts inside the same parent.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
         "th": {"td", "th", "tr"}, "option": {"option"}}
 SCOPES = {"table", "ul", "ol", "dl", "article", "main", "section", "div", "body", "blockquote"}
-# Words in an element's class, id or role that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo|nav\w*|menu|breadcrumbs?|sidebar|side-bar|header|footer|"
-    r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus|replies|"
-    r"contentinfo|complementary|navigation|search)(?:$|[\s_-])", re.I,
+# Classes, ids and roles, each as a whole, of parts that differ from page to page and so never recur.
+COMMENTS = re.compile(
+    r"(?:^|\s)(?:(?:reader|user|post)-)?comments?(?:-(?:area|list|section|thread|form|box|body|item))?(?:$|\s)|"
+    r"(?:^|\s)(?:commentlist|disqus_thread|replies)(?:$|\s)", re.I,
+)
+ADVERTS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisements?|sponsored)(?:$|\s)", re.I)
+# The same for page regions, which only pages without an article element need.
+REGIONS = re.compile(
+    r"(?:^|\s)(?:header|footer|nav|navbar|navigation|menu|breadcrumbs?|sidebar|banner|contentinfo|complementary|search|"
+    r"cookies?|cookie-(?:notice|banner|consent)|consent|notice|newsletter)(?:$|\s)", re.I,
 )
 
 
@@ -55,6 +63,7 @@ class Element:
 
     tag: str
     names: str = ""
+    parent: Element | None = field(default=None, repr=False)
     parts: list = field(default_factory=list)
 
 
@@ -84,7 +93,7 @@ def parse(page: str | None) -> Element:
         if tag in ENDS:
             _end(stack, ENDS[tag] - ({tag} if tag == "tr" else set()) | {tag})
         names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3])) if "=" in found[3] else ""
-        element = Element(tag, names)
+        element = Element(tag, names, stack[-1])
         stack[-1].parts.append(element)
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
@@ -105,113 +114,159 @@ def _end(stack: list[Element], tags: set[str]) -> None:
             return
 
 
-def _walk(root: Element) -> list[tuple[Element, bool]]:
-    """Elements in page order, with whether each lies in an article."""
-    out, todo = [], [(root, False)]
-    while todo:
-        element, inside = todo.pop()
-        out.append((element, inside))
-        inside = inside or element.tag in CONTENT
-        todo += [(p, inside) for p in reversed(element.parts) if isinstance(p, Element)]
-    return out
+class Page:
+    """A parsed page: where its articles are, and which of its text is readable."""
 
+    def __init__(self, page: str | None):
+        self.root = parse(page)
+        self.elements: list[tuple[Element, bool]] = []  # in page order, with whether each lies in an article
+        self.holders: set[int] = set()  # articles and all that hold one
+        todo = [(self.root, False, True)]
+        while todo:
+            element, inside, open_to_read = todo.pop()
+            self.elements.append((element, inside))
+            open_to_read = open_to_read and element.tag not in NEVER_TEXT and not _is_comments(element)
+            if element.tag in CONTENT and open_to_read:
+                inside, holder = True, element
+                while holder and id(holder) not in self.holders:
+                    self.holders.add(id(holder))
+                    holder = holder.parent
+            todo += [(p, inside, open_to_read) for p in reversed(element.parts) if isinstance(p, Element)]
 
-def subtree_hashes(root: Element) -> dict[int, int]:
-    """A 63-bit hash of each subtree that may be a template part, by element identity.
+    def _is_read(self, element: Element, wanted: bool) -> bool:
+        """Whether an element can hold text of the article, by its tag and names."""
+        if element.tag in NEVER_TEXT:
+            return element.tag == "header" and wanted and bool(self.holders)
+        if not element.names or element.tag in {"html", "body"}:
+            return True
+        if _is_comments(element):
+            return False
+        if id(element) in self.holders:
+            return True
+        return not ADVERTS.search(element.names) and (bool(self.holders) or not REGIONS.search(element.names))
 
-    Left out are articles with what they hold, except nested containers that
-    are not text blocks, and everything that holds an article.
-    """
-    walked = _walk(root)
-    digests: dict[int, bytes] = {}
-    holds: set[int] = set()
-    hashes = {}
-    for element, inside in reversed(walked):
-        digest = hashlib.blake2b(f"{element.tag}\0{element.names}".encode("utf-8", "surrogatepass"), digest_size=8)
-        for part in element.parts:
-            if isinstance(part, Element):
-                digest.update(b"\1" + digests[id(part)])
-                if part.tag in CONTENT or id(part) in holds:
-                    holds.add(id(element))
+    def stretches(self, template: Container[int] = ()) -> Iterator[tuple[str | None, Element | None]]:
+        """Readable text between tags with its element, and None wherever a block ends.
+
+        `template`: hashes of subtrees to leave out.
+        """
+        hashes = self.subtree_hashes() if template else {}
+        todo: list = [(self.root, None, not self.holders)]
+        while todo:
+            item, owner, wanted = todo.pop()
+            if item is None:
+                yield None, None
+            elif isinstance(item, str):
+                if wanted:
+                    yield item, owner
+            elif not self._is_read(item, wanted) or (id(item) in hashes and hashes[id(item)] in template):
+                yield None, None
+            elif item.tag == "br":
+                yield " ", owner
             else:
-                digest.update(b"\2" + SPACE.sub(" ", part).strip().encode("utf-8", "surrogatepass"))
-        digests[id(element)] = digest.digest()
-        part_of_template = element.tag in {"div", "section", "ul", "ol", "table"} or (not inside and element.tag in BLOCKS)
-        if part_of_template and element.tag not in CONTENT and id(element) not in holds:
-            hashes[id(element)] = int.from_bytes(digests[id(element)], "little") >> 1
-    return hashes
+                wanted = wanted or (item.tag in CONTENT and id(item) in self.holders)
+                if item.tag in BLOCKS:
+                    yield None, None
+                    todo.append((None, None, wanted))
+                todo += [(p, item, wanted) for p in reversed(item.parts)]
+
+    def text(self, template: Container[int] = ()) -> str:
+        """The article's blocks, joined by line ends."""
+        blocks, line = [], []
+        for stretch, _ in chain(self.stretches(template), [(None, None)]):
+            if stretch is not None:
+                line.append(stretch)
+            elif line:
+                block = SPACE.sub(" ", html.unescape("".join(line))).strip(" ")
+                if block:
+                    blocks.append(block)
+                line.clear()
+        return "\n".join(blocks)
+
+    def subtree_hashes(self) -> dict[int, int]:
+        """A 63-bit hash of each subtree that may be a template part, by element identity.
+
+        Left out are articles with their text blocks, and everything that holds an article.
+        """
+        digests: dict[int, bytes] = {}
+        hashes = {}
+        for element, inside in reversed(self.elements):
+            digest = hashlib.blake2b(f"{element.tag}\0{element.names}".encode("utf-8", "surrogatepass"), digest_size=8)
+            for part in element.parts:
+                if isinstance(part, Element):
+                    digest.update(b"\1" + digests[id(part)])
+                else:
+                    digest.update(b"\2" + SPACE.sub(" ", part).strip().encode("utf-8", "surrogatepass"))
+            digests[id(element)] = digest.digest()
+            may_recur = element.tag in CONTAINERS or (not inside and element.tag in BLOCKS)
+            if may_recur and id(element) not in self.holders:
+                hashes[id(element)] = int.from_bytes(digests[id(element)], "little") >> 1
+        return hashes
 
+    def parts(self) -> tuple[int, list[int], list[int]]:
+        """A hash that tells the page's main text from others, and the hashes of its subtrees: around that text, and holding it.
 
-def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
+        The longest stretch of text decides which subtrees hold the main text. Without an
+        article element it also stands for that text, since the rest may be adverts or
+        dates that differ between copies.
+        """
+        longest, holder = max(self.stretches(), key=lambda s: len(s[0].strip()) if s[0] else -1, default=("", None))
+        main = self.text() if self.holders else SPACE.sub(" ", longest or "").strip()
+        hashes, held = self.subtree_hashes(), set()
+        while holder:
+            held.add(hashes.pop(id(holder), None))
+            holder = holder.parent
+        digest = hashlib.blake2b(main.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        return int.from_bytes(digest, "little") >> 1, sorted(set(hashes.values())), sorted(held - {None})
+
+
+def _is_comments(element: Element) -> bool:
+    return bool(element.names) and element.tag not in {"html", "body"} and bool(COMMENTS.search(element.names))
+
+
+def main_text(page: str | None, template: Container[int] = ()) -> str:
     """The article's blocks, joined by line ends, without subtrees whose hash is in `template`.
 
     A page without an article element gives all its remaining text.
     """
-    root = parse(page)
-    hashes = subtree_hashes(root) if template else {}
-    has_article = any(e.tag in CONTENT for e, _ in _walk(root))
-    blocks, line = [], []
-
-    def finish() -> None:
-        text = SPACE.sub(" ", html.unescape("".join(line))).strip(" ")
-        if text:
-            blocks.append(text)
-        line.clear()
-
-    todo: list = [(root, not has_article)]
-    while todo:
-        item, wanted = todo.pop()
-        if item is None:
-            finish()
-        elif isinstance(item, str):
-            if wanted:
-                line.append(item)
-        elif item.tag in NEVER_TEXT and not (item.tag == "header" and wanted and has_article):
-            finish()
-        elif (item.names and FURNITURE.search(item.names) and item.tag not in CONTENT | {"body", "html"}
-              and not any(e.tag in CONTENT for e, _ in _walk(item))) or hashes.get(id(item)) in template:
-            finish()
-        elif item.tag == "br":
-            line.append(" ")
-        else:
-            wanted = wanted or item.tag in CONTENT
-            if item.tag in BLOCKS:
-                finish()
-                todo.append((None, wanted))
-            todo += [(p, wanted) for p in reversed(item.parts)]
-    finish()
-    return "\n".join(blocks)
+    return Page(page).text(template)
 
 
 def extract_pages(
-    pages: DataFrame, min_pages: int = 10, min_share: float = 0.05,
-    id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+    pages: DataFrame, min_pages: int = 10, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
     """`page_id`, `url`, `text` and `n_chars` of every page.
 
-    A subtree is part of a host's template if it is on at least `min_pages`
-    pages and `min_share` of the pages of that host. A null page counts as
-    empty, a null or odd URL as a host of its own; repeated rows stay repeated.
+    A subtree is part of a host's template if it stands beside at least `min_pages`
+    different main texts of that host. A null page counts as empty; null and odd URLs
+    together count as one host. Ids may be null or repeat, and repeated rows stay
+    repeated. Other columns are ignored; an empty table gives no rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^\w*:?//([^/?#]*)", 1), F.lit("")))
+    # Pages with the same URL and markup have the same template parts, so this key may be shared.
     rows = pages.select(
-        F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host")
+        F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
+        F.xxhash64(url_col, html_col).alias("page"),
     )
     kind = rows.schema["page_id"].dataType.simpleString()
 
     def hash_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(set(subtree_hashes(parse(p.as_py())).values())) for p in batch["html"]]
+            mains, around, holding = zip(*(Page(p.as_py()).parts() for p in batch["html"])) if len(batch) else ((), (), ())
+            kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["host"], pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "parts"]
+                [batch["page"], batch["host"], pa.array(mains, pa.int64()), pa.array(around, kind), pa.array(holding, kind)],
+                ["page", "host", "main", "around", "holding"],
             )
 
-    parts = rows.mapInArrow(hash_parts, f"page_id {kind}, host string, parts array<long>")
-    parts = cut_lineage(parts).select("page_id", "host", F.explode("parts").alias("part"))
-    hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    common = parts.groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages)
-    common = common.join(hosts, "host").filter(F.col("n") >= F.col("pages") * min_share).select("host", "part")
-    template = parts.join(common, ["host", "part"]).groupBy("page_id").agg(F.collect_set("part").alias("template"))
+    found = pages.select(F.xxhash64(url_col, html_col).alias("page"), host.alias("host"), F.col(html_col).alias("html"))
+    found = cut_lineage(
+        found.mapInArrow(hash_parts, "page long, host string, main long, around array<long>, holding array<long>")
+    )
+    beside = found.select("host", "main", F.explode("around").alias("part")).distinct()
+    common = beside.groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages).drop("n")
+    parts = found.select("page", "host", F.explode(F.concat("around", "holding")).alias("part"))
+    template = parts.join(common, ["host", "part"]).groupBy("page").agg(F.collect_set("part").alias("template"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,6 +279,6 @@ def extract_pages(
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    return rows.drop("host").join(template, "page_id", "left").mapInArrow(
+    return rows.join(template, "page", "left").drop("page").mapInArrow(
         read, f"page_id {kind}, url string, text string, n_chars long"
     )
