@@ -63,6 +63,12 @@ def test_exact_duplicates(docs, texts, hashed):
         assert r.text_sha256 == hashlib.sha256(bare[r.doc_id].encode()).hexdigest()
 
 
+def test_exact_duplicates_with_odd_ids(spark):
+    rows = [("b2", "x y"), ("a1", "xy "), (None, "x y"), (None, "z"), ("c", "q"), ("c", "q")]
+    got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {("b2", "a1", 3, False), ("a1", "a1", 3, True), (None, "a1", 3, False), (None, None, 1, True), ("c", "c", 2, True)}
+
+
 def test_fingerprints_and_components(docs, texts):
     def plain(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

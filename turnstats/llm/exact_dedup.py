@@ -33,7 +33,8 @@ def exact_duplicates(
     equal when they agree after deleting ASCII white space; a null text counts
     as empty. Of equal texts the one with the most code points stays, then the
     smallest id. Rows that repeat an id form one group like other copies, and
-    each is marked kept if its id stays. Other columns of `docs` are ignored.
+    each is marked kept if its id stays. Ids may be text; a row without an id stays
+    only if all its copies lack one. Other columns of `docs` are ignored.
     An empty input gives an empty result.
     """
     whole = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -46,8 +47,10 @@ def exact_duplicates(
             F.sha2(bare, 256).alias("text_sha256"),
         )
     )
-    shared = marks.groupBy("content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    suspects = marks.join(shared, "content").select("doc_id", "content").distinct()
+    # Each step ends before the next one groups by another key, so that adaptive
+    # execution can split the join where one text has a large share of all rows.
+    shared = cut_lineage(marks.groupBy("content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("content"))
+    suspects = cut_lineage(marks.join(shared, "content").select("doc_id", "content")).distinct()
     # Most texts are unique. Those that cannot be in a shared group stay out of the
     # shuffle: a list of at most FILTER_SIZE numbers, whatever the input, tells them.
     number = lambda content: F.pmod(F.xxhash64(content), F.lit(FILTER_SIZE))
@@ -64,10 +67,10 @@ def exact_duplicates(
         split = texts.join(collided, "content").select("doc_id", "content", F.col("bare").alias("other")).distinct()
         split = split.withColumn("text_sha256", F.sha2("other", 256))
         marks = marks.join(split, ["doc_id", "content", "text_sha256"], "left").withColumn("variant", F.col("other"))
-    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"), F.col("doc_id").alias("keep_id")))
+    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("keep_id")))
     key = F.struct("content", "variant")
     groups = marks.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("group_size"), best.alias("best"))
     groups = cut_lineage(groups.select("key", "group_size", F.col("best.keep_id").alias("keep_id")))
     return marks.withColumn("key", key).join(groups, "key").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
