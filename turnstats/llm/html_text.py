@@ -263,10 +263,13 @@ def extract_pages(
     found = cut_lineage(
         found.mapInArrow(hash_parts, "page long, host string, main long, around array<long>, holding array<long>")
     )
-    beside = found.select("host", "main", F.explode("around").alias("part")).distinct()
-    common = beside.groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages).drop("n")
+    # Parts meet by one number for the host and the subtree, which is shorter than the host's name.
+    number = F.xxhash64("host", "part").alias("number")
+    beside = found.select("host", "main", F.explode("around").alias("part")).select(number, "main").distinct()
+    common = beside.groupBy("number").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages).select("number")
     parts = found.select("page", "host", F.explode(F.concat("around", "holding")).alias("part"))
-    template = parts.join(common, ["host", "part"]).groupBy("page").agg(F.collect_set("part").alias("template"))
+    parts = parts.select(number, "page", "part").join(common, "number")
+    template = parts.groupBy("page").agg(F.collect_set("part").alias("template"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
