@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstats.operators import (
-    activity, best_play, board, estimates, graph, model, networks, patterns, profiles, strengths,
+    activity, best_play, board, estimates, graph, model, networks, patterns, profiles, returns,
+    strengths,
 )
 from turnstats.plans.inputs import Games, Players
 from turnstats.session import apply_job_conf, written_table
@@ -97,6 +98,14 @@ def player_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.player_survival(g.accepted, F.lit(last_load))
 
 
+def player_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each player to play again in the four weeks before the last load."""
+    apply_job_conf(spark)
+    g = Games(spark, data_dir, one_pass=True)
+    last_load = g.staged.agg(F.to_date(F.max("create_timestamp"))).first()[0]
+    return returns.player_returns(written_table(returns.active_days(g.accepted), "active-days"), last_load)
+
+
 def winning_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players caught in circles of dominance."""
     apply_job_conf(spark)

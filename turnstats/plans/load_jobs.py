@@ -107,6 +107,13 @@ def recover_quarantined_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.recover_quarantined_games(wh)
 
 
+def repair_quarantined_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every move, then mend badly written values in quarantine; the rows this publishes."""
+    wh = _warehouse(spark)
+    loads.load_games(wh, read_game_moves(spark, data_dir))
+    return loads.repair_quarantined_moves(wh)
+
+
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, then empty every table; one row per table with its count."""
     wh = _warehouse(spark)

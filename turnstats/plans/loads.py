@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from turnstats.functions.json import is_json_array, json_text
 from turnstats.functions.text import text_to_int
 from turnstats.operators import players as player_ops
-from turnstats.operators import quality
+from turnstats.operators import erasure, quality, repair
 from turnstats.plans.warehouse import Warehouse, new_load_id
 from turnstats.session import apply_job_conf, cut_lineage, path_exists
 from turnstats.sources.tables import GAME_MOVES_SCHEMA
@@ -73,10 +73,10 @@ def _totals(feed: str, load_id: str, staged: DataFrame) -> LoadMetrics:
 # Games ---------------------------------------------------------------------------
 
 
-def stage_games(wh: Warehouse, moves: DataFrame, load_id: str, keys: Sequence[str], once: str | None = None) -> DataFrame:
+def stage_games(wh: Warehouse, moves: DataFrame, load_id: str, keys: Sequence[str]) -> DataFrame:
     """Validate and stage the moves; returns the staged rows of this load."""
     marked = quality.mark_moves(moves.select(*MOVE_COLUMNS), keys).withColumnRenamed("passed", FLAG)
-    wh.append("stage.game_data", marked.withColumn("load_id", F.lit(load_id)), once)
+    wh.stage("stage.game_data", marked.withColumn("load_id", F.lit(load_id)), load_id)
     return wh.table("stage.game_data").filter(F.col("load_id") == load_id)
 
 
@@ -124,7 +124,7 @@ def load_games(
     wh.create()
     once = load_id
     load_id = load_id or new_load_id("games")
-    staged = stage_games(wh, moves, load_id, keys, once)
+    staged = stage_games(wh, moves, load_id, keys)
     route_games(wh, staged, mode, once)
     per_load = staged.groupBy("create_timestamp").agg(
         F.count(F.lit(1)).alias("staged"), F.count_if(~F.col(FLAG)).alias("rejected")
@@ -289,25 +289,41 @@ def recover_quarantined_games(wh: Warehouse) -> DataFrame:
 
     A conclusion that arrives alone fails its own load, since one player is no game.
     Here the published and quarantined rows of each such game form one group. The
-    recovered rows get a new load id; the error table is then replaced by what is left.
+    recovered rows get a new load id and leave the error table.
     Returns the recovered rows.
     """
     apply_job_conf(wh.spark)
+    wh.create()
     marked = cut_lineage(quality.rejudge_rejected(published_moves(wh), wh.table("error.game_data")))
     batch = new_load_id("recovered")
     good = quality.typed_moves(marked.drop("load_id")).withColumn("load_id", F.lit(batch))
-    wh.append("prepared.game_data", good)
-    wh.replace("error.game_data", quality.rejected_moves(marked))
+    wh.move_rows("error.game_data", "prepared.game_data", good, quality.rejected_moves(marked), batch)
     return wh.table("prepared.game_data").filter(F.col("load_id") == batch).select(*MOVE_COLUMNS)
 
 
+def repair_quarantined_moves(wh: Warehouse) -> DataFrame:
+    """Publish quarantined games that pass once their badly written values are mended.
+
+    Mended rows are judged per load and game, as when they came. Games that still fail,
+    and rows without a game id, stay in quarantine exactly as staged. Returns the
+    published rows, with `repaired` telling which of them had a value mended.
+    """
+    apply_job_conf(wh.spark)
+    wh.create()
+    marked = cut_lineage(quality.mark_moves(repair.mend_moves(wh.table("error.game_data"))))
+    batch = new_load_id("repaired")
+    good = quality.typed_moves(marked.drop("load_id", "staged")).withColumn("load_id", F.lit(batch))
+    wh.move_rows("error.game_data", "prepared.game_data", good, repair.as_staged(quality.rejected_moves(marked)), batch)
+    return good.select(*MOVE_COLUMNS, "repaired")
+
+
 # Players -----------------------------------------------------------------------
 
 
-def stage_players(wh: Warehouse, pages: DataFrame, load_id: str, once: str | None = None) -> DataFrame:
+def stage_players(wh: Warehouse, pages: DataFrame, load_id: str) -> DataFrame:
     """Stage pages, explode and flag their elements; returns the staged elements."""
-    wh.append("stage.player_blobs", pages.select("page_no", "player_blob", "create_timestamp").withColumn(
-        "load_id", F.lit(load_id)), once)
+    wh.stage("stage.player_blobs", pages.select("page_no", "player_blob", "create_timestamp").withColumn(
+        "load_id", F.lit(load_id)), load_id)
     blobs = wh.table("stage.player_blobs").filter(F.col("load_id") == load_id)
     elements = player_ops.element_verdicts(player_ops.explode_pages(blobs))
     staged = elements.select(
@@ -319,7 +335,7 @@ def stage_players(wh: Warehouse, pages: DataFrame, load_id: str, once: str | Non
         F.col("passed").alias(FLAG),
         F.lit(load_id).alias("load_id"),
     )
-    wh.append("stage.player_info", staged, once)
+    wh.stage("stage.player_info", staged, load_id)
     return wh.table("stage.player_info").filter(F.col("load_id") == load_id)
 
 
@@ -361,7 +377,7 @@ def load_players(
     wh.create()
     once = load_id
     load_id = load_id or new_load_id("players")
-    staged = stage_players(wh, pages, load_id, once)
+    staged = stage_players(wh, pages, load_id)
     route_players(wh, staged, mode, once)
     per_load = staged.groupBy("create_timestamp").agg(
         F.count(F.lit(1)).alias("staged"), F.count_if(~F.col(FLAG)).alias("rejected")
@@ -404,6 +420,32 @@ def quarantined_players(wh: Warehouse) -> DataFrame:
     return wh.table("error.player_info").select(*PLAYER_COLUMNS)
 
 
+PROFILE_TABLES = ("stage.player_blobs", "stage.player_info", "prepared.player_info", "error.player_info")
+
+
+def erase_players(wh: Warehouse, requests: DataFrame) -> DataFrame:
+    """Erase every record of the players in `requests` (`player_id`) from the warehouse.
+
+    Staged pages lose these players' elements; the other tables lose their rows. The
+    snapshots from before are deleted too, unless another run made them: these are
+    logged, since only an operator may remove them. Returns the records erased and
+    left per table; pages count by their elements.
+    """
+    apply_job_conf(wh.spark)
+    wh.create()
+    players = cut_lineage(requests.select(F.col("player_id").cast("string")).filter("player_id IS NOT NULL").distinct())
+    counts = []
+    for table in PROFILE_TABLES:
+        count = erasure.count_elements if table == "stage.player_blobs" else DataFrame.count
+        erase = erasure.erase_from_pages if table == "stage.player_blobs" else erasure.erase_rows
+        before = count(wh.table(table))
+        wh.replace(table, erase(wh.table(table), players))
+        left = count(wh.table(table))
+        counts.append((table, before - left, left))
+    wh.forget_snapshots(PROFILE_TABLES)
+    return wh.spark.createDataFrame(counts, "table_name STRING, erased BIGINT, kept BIGINT")
+
+
 # Full refresh --------------------------------------------------------------------
 
 

@@ -8,8 +8,13 @@ Replacing a table never rewrites files in place. A replacement is written to
 a new folder and the table is switched to it with `ALTER TABLE ... SET
 LOCATION`, one catalog change; if the write fails, the table still points
 at the previous, complete folder. Appends add files to the current folder.
-Emptying a table is a switch to a new empty folder. Nothing is deleted, so
-earlier snapshots stay readable until an operator removes them.
+Emptying a table is a switch to a new empty folder. Earlier snapshots stay
+readable until an operator removes them; only `forget_snapshots`, for rows that
+must leave the warehouse for good, deletes any.
+
+Rows move from one table to another with `move_rows`. Both tables' new rows are
+written first and one log entry decides the move; a move that stopped after it is
+completed by the next `create`, so no row is lost or kept twice.
 
 The current folder of every table is recorded in a small location log
 (`<root>/_locations`), so a new session finds the published data again.
@@ -21,8 +26,10 @@ pointed elsewhere.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +39,8 @@ from pyspark.sql import types as T
 from turnstats.plans import reporting_views
 from turnstats.session import path_exists, qualified_path
 
+log = logging.getLogger("turnstats.warehouse")
+
 LAYERS = ("stage", "prepared", "error", "reporting")
 
 _S = "STRING"
@@ -67,6 +76,9 @@ _LOG_SCHEMA = T.StructType(
     ]
 )
 
+_FINISHED_SCHEMA = "table_name STRING, load_id STRING"
+_MOVES_SCHEMA = "load_id STRING, source STRING, target STRING, kept STRING, gained STRING"
+
 
 def _columns(table: str, feed: DataFrame | None) -> str:
     """Column definitions of a table; those that its feed also has take the feed's types."""
@@ -90,6 +102,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._own_folders: set[str] = set()  # made by this object, so it may remove them
 
     def name(self, table: str) -> str:
         """Catalog name of a table or view given as `<layer>.<name>`."""
@@ -118,8 +131,12 @@ class Warehouse:
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 
     def _fresh_location(self, table: str) -> str:
-        layer, name = table.split(".")
-        return f"{self.root}/{layer}/{name}/v-{uuid.uuid4().hex[:12]}"
+        folder = f"{self._folder(table)}/v-{uuid.uuid4().hex[:12]}"
+        self._own_folders.add(qualified_path(self.spark, folder))
+        return folder
+
+    def _folder(self, table: str) -> str:
+        return f"{self.root}/{table.replace('.', '/')}"
 
     def location(self, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").filter("col_name = 'Location'").collect()
@@ -133,6 +150,7 @@ class Warehouse:
         `inputs` maps stage tables to the DataFrames that feed them; a new stage
         table takes its columns from there. Existing tables keep their data, and a
         table known from the location log is re-attached to its recorded folder.
+        A move of rows between tables that stopped halfway is completed.
         """
         known = self._current_locations()
         for layer in LAYERS:
@@ -155,6 +173,7 @@ class Warehouse:
             self._record(fresh)
         for table, (columns, location) in missing.items():
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet LOCATION '{location}'")
+        self._complete_moves()
         self.publish_views()
         return self.objects()
 
@@ -193,13 +212,65 @@ class Warehouse:
     def append(self, table: str, df: DataFrame, once: str | None = None) -> None:
         """Add rows to the table's current folder.
 
-        With `once`, a load id, nothing is added if the table already has rows of
-        that load, so a load can be run again under its id.
+        With `once`, a load id, nothing is added if that load's write to the table has
+        finished before, so a load can be run again under its id. What a write that
+        stopped halfway has left is replaced.
         """
-        if once is not None and not self.table(table).filter(F.col("load_id") == once).isEmpty():
-            return
+        if once is not None:
+            if (table, once) in self._finished():
+                return
+            self._drop_load(table, once)
         self._conform(table, df).write.mode("append").parquet(self.location(table))
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        if once is not None:
+            self._finish(table, once)
+
+    def stage(self, table: str, df: DataFrame, load_id: str) -> None:
+        """Add a load's rows to a stage table, in place of any that an earlier try has left.
+
+        Stage tables are emptied between loads, so an earlier write does not count as done.
+        """
+        self._drop_load(table, load_id)
+        self.append(table, df)
+
+    def _drop_load(self, table: str, load_id: str) -> None:
+        rows, own = self.table(table), F.col("load_id").eqNullSafe(load_id)
+        if not rows.filter(own).isEmpty():
+            self.replace(table, rows.filter(~own))
+
+    def _finished(self) -> set[tuple[str, str]]:
+        """Named writes that are complete (one per table and load)."""
+        path = f"{self.root}/_finished"
+        if not path_exists(self.spark, path):
+            return set()
+        return {tuple(r) for r in self.spark.read.schema(_FINISHED_SCHEMA).parquet(path).collect()}
+
+    def _finish(self, table: str, load_id: str) -> None:
+        self._note("_finished", _FINISHED_SCHEMA, (table, load_id))
+
+    def _note(self, name: str, schema: str, row: tuple) -> None:
+        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
+
+    def move_rows(self, source: str, target: str, gained: DataFrame, kept: DataFrame, load_id: str) -> None:
+        """Add `gained` to `target` under a new load id and leave only `kept` in `source`."""
+        paths = []
+        for table, df in ((source, kept), (target, gained)):
+            paths.append(self._fresh_location(table))
+            self._conform(table, df).write.mode("errorifexists").parquet(paths[-1])
+        self._note("_moves", _MOVES_SCHEMA, (load_id, source, target, *paths))
+        self._complete_moves()
+
+    def _complete_moves(self) -> None:
+        """Carry out the decided moves of rows that are not finished."""
+        path = f"{self.root}/_moves"
+        if not path_exists(self.spark, path):
+            return
+        done = self._finished()
+        for move in self.spark.read.schema(_MOVES_SCHEMA).parquet(path).collect():  # one row a move
+            if (move.source, move.load_id) not in done:
+                self.append(move.target, self.spark.read.parquet(move.gained), once=move.load_id)
+                self._switch(move.source, move.kept)
+                self._finish(move.source, move.load_id)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write `df` to a new folder, then switch the table to it in one step."""
@@ -218,6 +289,29 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         self._record({table: location})
 
+    def forget_snapshots(self, tables: Sequence[str]) -> list[str]:
+        """Delete the earlier snapshots of these tables, as far as this object made them.
+
+        Folders that another run made are not touched. They are returned, and logged
+        for an operator to remove.
+        """
+        others = []
+        for table in tables:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder(table))
+            store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            current = qualified_path(self.spark, self.location(table))
+            for status in store.listStatus(path):
+                folder = status.getPath().toString()
+                if folder == current:
+                    continue
+                if folder in self._own_folders:
+                    store.delete(status.getPath(), True)
+                else:
+                    others.append(folder)
+        if others:
+            log.warning("earlier snapshots that other runs made still hold the rows: %s", ", ".join(others))
+        return others
+
     def reset(self) -> DataFrame:
         """Empty all seven tables; the views stay and read empty."""
         self.create()
