@@ -71,3 +71,29 @@ def test_feed_needs_every_page_before_the_empty_one(spark):
     got = feed.fetch_player_pages(spark, url, scratch_path(spark, "feed-test"), wave=4, per_task=1).collect()
     assert [r.page_no for r in sorted(got)] == [0, 1]
     assert len({r.create_timestamp for r in got}) == 1 and isinstance(got[0].create_timestamp, datetime)
+
+
+def test_completion_follows_each_batch_and_drops_closed_games(spark):
+    """Made-up games: "g" gets rows after its deadline, before and after its state is dropped."""
+    plays = {0: [("g", 1, "")], 1: [("g", 2, "")], 4: [("g", 3, "win"), ("h", 1, "")], 5: [("g", 4, ""), ("h", 2, "draw")]}
+    base, out = (scratch_path(spark, name).split(":", 1)[-1] for name in ("landing-test", "stream-test"))
+    for day, moves in plays.items():
+        load = LOAD_TS + timedelta(days=day)
+        staged = [[game, player, str(n), "1", result, load] for game, n, result in moves for player in ("a", "b")]
+        moves_df(spark, staged).coalesce(1).write.parquet(f"{base}/{day}")
+        for name in os.listdir(f"{base}/{day}"):
+            os.utime(f"{base}/{day}/{name}", (1_700_000_000 + day,) * 2)
+
+    def follow():
+        updates = stream.completion_updates(stream.published_stream(spark, out))
+        stream.take_published(updates, f"{out}/report", f"{out}/ck/report")
+
+    stream.run_to_end(stream.start_load_stream(spark, base, out, f"{out}/ck/load", files_per_batch=1, published=follow))
+    stream.close_loads(spark, out)
+    follow()
+    got = rows(stream.game_completion(spark.read.parquet(f"{out}/report")))
+    assert got == [("g", LOAD_TS, 4, 4, False), ("h", LOAD_TS + timedelta(days=4), 4, 0, True)]
+    sizes = spark.read.parquet(f"{out}/report").groupBy("batch_id").count()
+    assert sizes.count() >= len(plays)
+    open_games = spark.read.format("statestore").load(f"{out}/ck/report").select("key.*", "value.*")
+    assert {r[0] for r in open_games.filter(F.col("groupState.opened_at") == LOAD_TS).collect()} == set()
