@@ -32,6 +32,12 @@ def merge_dedup(current: DataFrame, load: DataFrame) -> DataFrame:
     return dedup_moves(current.unionByName(load.select(*MOVE_KEY, "create_timestamp")))
 
 
+def unseen_moves(known: DataFrame, load: DataFrame) -> DataFrame:
+    """The load's moves that are not in `known`; nulls equal nulls."""
+    same = [F.col(f"load.{c}").eqNullSafe(F.col(f"known.{c}")) for c in MOVE_KEY]
+    return load.alias("load").join(known.alias("known"), same, "left_anti")
+
+
 def _numbering(moves: DataFrame) -> DataFrame:
     """Per game: rows, numbered rows, distinct and extreme move numbers, column checks."""
     col = F.col("column_no")

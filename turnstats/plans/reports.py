@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstats.operators import activity, board, outcomes, players, profiles, quality, reports
+from turnstats.plans import merged_tables
 from turnstats.plans.inputs import Games, Players
 from turnstats.session import apply_job_conf, written_table
 
@@ -69,7 +70,8 @@ def late_move_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted moves, each once with its earliest load."""
-    return _games(spark, data_dir, one_pass=True).dedup
+    g = _games(spark, data_dir, one_pass=True)
+    return merged_tables.distinct_moves(g.accepted, g.staged)
 
 
 def game_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +233,8 @@ def players_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current profile per player."""
-    return profiles.latest_profiles_from_details(_players(spark, data_dir).latest)
+    p = _players(spark, data_dir)
+    return profiles.latest_profiles_from_details(merged_tables.current_profiles(p.records, p.pages))
 
 
 def profile_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,8 +249,8 @@ def redacted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each player's profile with the time it was valid."""
-    history = profiles.merge_profile_history(None, _players(spark, data_dir).records)
-    return written_table(history, "profile-history")
+    p = _players(spark, data_dir)
+    return merged_tables.profile_history(p.records, p.pages)
 
 
 def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
