@@ -1,10 +1,12 @@
 """Removal of repeated passages against a plain version on made-up texts."""
 
+import os
 import random
 
 import pytest
 
 from turnstats.llm.repeated_text import remove_repeats
+from turnstats.session import shared_dir
 
 
 def _plain(rows, length):
@@ -46,3 +48,12 @@ def test_removed_bytes(spark, filter_bits):
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_passing_tables_leave_no_files(spark):
+    passage = "a made-up passage that is long enough to be found again in another text"
+    docs = spark.createDataFrame([(1, passage), (2, f"again {passage}"), (3, passage)], "doc_id long, text string")
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == {1: passage.encode(), 2: b"again ", 3: b""}
+    assert not [name for name in set(os.listdir(folder)) - before if name.startswith("text-pieces")]
