@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,40 @@ def test_feed_needs_every_page_before_the_empty_one(spark):
     assert len({r.create_timestamp for r in got}) == 1 and isinstance(got[0].create_timestamp, datetime)
 
 
+class _Game:
+    """The state of one game that has not been seen before."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.value = value
+
+    def setTimeoutTimestamp(self, time):
+        self.timeout = time
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+
+def _tracked(monkeypatch, track):
+    """What `track` gives for a made-up game, and how many data frames it builds for it."""
+    moves = pd.DataFrame({
+        "player_id": ["a", "b", "a"], "move_number": [1, 2, 3], "column_no": [1, 1, 2], "result": ["", "", "win"],
+        "create_timestamp": [pd.Timestamp(LOAD_TS)] * 3,
+    })
+    built, build, concat = [], pd.DataFrame.__init__, pd.concat
+    monkeypatch.setattr(pd.DataFrame, "__init__", lambda self, *a, **k: (built.append(1), build(self, *a, **k))[1])
+    monkeypatch.setattr(pd, "concat", lambda *a, **k: (built.append(1), concat(*a, **k))[1])
+    (out,) = track(("g",), iter([moves]), _Game())
+    count = len(built)
+    monkeypatch.undo()
+    return sorted(out.itertuples(index=False, name=None)), count
+
+
+def test_completion_builds_one_table_a_game(monkeypatch):
+    assert _tracked(monkeypatch, stream._track_completion) == ([("g", LOAD_TS, 3, 0, True, 1)], 1)
+
+
 def test_completion_follows_each_batch_and_drops_closed_games(spark):
     """Made-up games: "g" gets rows after its deadline, before and after its state is dropped."""
     plays = {0: [("g", 1, "")], 1: [("g", 2, "")], 4: [("g", 3, "win"), ("h", 1, "")], 5: [("g", 4, ""), ("h", 2, "draw")]}
