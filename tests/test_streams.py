@@ -108,6 +108,10 @@ def test_completion_builds_one_table_a_game(monkeypatch):
     assert _tracked(monkeypatch, stream._track_completion) == ([("g", LOAD_TS, 3, 0, True, 1)], 1)
 
 
+def test_records_build_one_table_a_game(monkeypatch):
+    assert _tracked(monkeypatch, stream._record_deltas) == ([("a", 1, 1, 0, 0), ("b", 1, 0, 1, 0)], 1)
+
+
 def test_completion_follows_each_batch_and_drops_closed_games(spark):
     """Made-up games: "g" gets rows after its deadline, before and after its state is dropped."""
     plays = {0: [("g", 1, "")], 1: [("g", 2, "")], 4: [("g", 3, "win"), ("h", 1, "")], 5: [("g", 4, ""), ("h", 2, "draw")]}
