@@ -74,6 +74,17 @@ def test_feed_needs_every_page_before_the_empty_one(spark):
     assert len({r.create_timestamp for r in got}) == 1 and isinstance(got[0].create_timestamp, datetime)
 
 
+def test_long_feed_takes_few_waves(spark):
+    folder = tempfile.mkdtemp(prefix="feed-test-")
+    for page in range(21):
+        with open(f"{folder}/page-{page}.json", "w") as file:
+            file.write("[]" if page == 20 else f'[{{"id": {page}}}]')
+    staging = scratch_path(spark, "feed-test")
+    got = feed.fetch_player_pages(spark, f"file://{folder}/page-{{page}}.json", staging, wave=1, per_task=2)
+    assert sorted(r.page_no for r in got.collect()) == list(range(20))
+    assert len(os.listdir(staging.removeprefix("file:"))) == 5
+
+
 class _Game:
     """The state of one game that has not been seen before."""
 

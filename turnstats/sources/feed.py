@@ -2,8 +2,9 @@
 
 The feed serves `?page=0`, `?page=1`, ... until a page whose body is an empty
 JSON array. Pages are fetched on executors by a Python Data Source whose
-partitions are page ranges; the fetch job runs in waves of ranges, stages
-each wave, and stops at the first wave that reaches the empty page. Pages
+partitions are page ranges; the fetch job runs in waves of ranges, each twice as
+long as the one before, stages each wave, and stops at the first wave that reaches
+the empty page. So a long feed takes few waves, and none reads an earlier one. Pages
 after the first empty one are discarded. Only one number per wave (the first
 empty page seen) returns to the driver.
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+TASKS_PER_WAVE = 512  # longer waves give each task more pages
 FEED_SCHEMA = "page_no BIGINT, body STRING, fetched_ts TIMESTAMP, empty BOOLEAN"
 
 
@@ -120,7 +122,7 @@ def read_page_range(spark: SparkSession, url: str, first: int, count: int, per_t
 
 
 def fetch_player_pages(spark: SparkSession, url: str, staging: str, wave: int = 64, per_task: int = 8) -> DataFrame:
-    """Fetch pages 0.. up to the first empty page, staging each wave under `staging`.
+    """Fetch pages 0.. up to the first empty page, staging each wave under `staging`. The first has `wave` pages.
 
     Returns `page_no`, `player_blob`, `create_timestamp` for every page before
     the first empty one. All pages carry the time at which the fetch began, so
@@ -129,14 +131,15 @@ def fetch_player_pages(spark: SparkSession, url: str, staging: str, wave: int =
     began = datetime.now(timezone.utc).replace(tzinfo=None)
     first_empty, start = None, 0
     while first_empty is None:
-        read_page_range(spark, url, start, wave, per_task).write.mode("append").parquet(staging)
-        fetched = spark.read.parquet(staging).filter(F.col("page_no").between(start, start + wave - 1))
+        folder = f"{staging}/first_page={start}"
+        read_page_range(spark, url, start, wave, max(per_task, wave // TASKS_PER_WAVE)).write.parquet(folder)
+        fetched = spark.read.parquet(folder)
         first_empty, missing = fetched.agg(
             F.min(F.when(F.col("empty"), F.col("page_no"))), F.min(F.when(F.col("body").isNull(), F.col("page_no")))
         ).first()
         if missing is not None and (first_empty is None or missing < first_empty):
             raise ValueError(f"page {missing} of the feed is missing")
-        start += wave
+        start, wave = start + wave, wave * 2
     return spark.read.parquet(staging).filter(F.col("page_no") < first_empty).select(
         "page_no", F.col("body").alias("player_blob"), F.lit(began).alias("create_timestamp")
     )
