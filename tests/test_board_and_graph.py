@@ -5,7 +5,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tests.fixtures import moves_df
 from turnstats.operators import board, graph
+from turnstats.plans.inputs import Games
 
 
 def _moves(spark, games):
@@ -26,6 +28,20 @@ def test_final_board_and_lines(spark):
     assert [(r.line, r.player_id, r.completed_at) for r in lines] == [("c1", "a", 7)]
 
 
+def test_boards_move_the_log_once(spark, tmp_path):
+    moves_df(spark).write.parquet(str(tmp_path / "game_moves.parquet"))
+    games = Games(spark, str(tmp_path))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for bytes_ in (threshold, "-1"):  # few and many rejected games
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bytes_)
+            for report in (board.final_board(games.dedup),):
+                plan = report._jdf.queryExecution().executedPlan().toString()
+                assert plan.count("Exchange hashpartitioning(") == 2, plan  # the log, and the rejected games
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def _components_brute(edges, nodes):
     parent = {n: n for n in nodes}
 
