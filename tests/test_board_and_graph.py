@@ -28,20 +28,39 @@ def test_final_board_and_lines(spark):
     assert [(r.line, r.player_id, r.completed_at) for r in lines] == [("c1", "a", 7)]
 
 
-def test_boards_move_the_log_once(spark, tmp_path):
+def test_boards_and_anomalies_move_the_log_once(spark, tmp_path):
     moves_df(spark).write.parquet(str(tmp_path / "game_moves.parquet"))
     games = Games(spark, str(tmp_path))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         for bytes_ in (threshold, "-1"):  # few and many rejected games
             spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bytes_)
-            for report in (board.final_board(games.dedup),):
+            for report in (board.final_board(games.dedup), board.game_anomalies(games.by_game)):
                 plan = report._jdf.queryExecution().executedPlan().toString()
                 assert plan.count("Exchange hashpartitioning(") == 2, plan  # the log, and the rejected games
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_anomalies_of_repeated_and_unnumbered_moves(spark):
+    fine = [("a", 1, 1, ""), ("b", 2, 2, "win")]
+    games = {
+        "fine": fine,
+        "again": [*fine, fine[0]],
+        "blank": [*fine, ("a", None, 3, None), ("a", None, 3, None)],
+        "late": [("a", 2, 1, ""), ("b", 3, 0, "")],
+        "tied": [("a", 1, 1, ""), ("b", 1, 1, "")],
+        "full": [("ab"[m % 2], m + 1, 0, "") for m in range(5)],
+        "ends": [("a", 1, 1, "win"), ("b", 2, 2, "draw")],
+    }
+    accepted = _moves(spark, games).withColumn("create_timestamp", F.lit("2026-01-01").cast("timestamp"))
+    found = {r.game_id: {name for name, value in r.asDict().items() if value is True} for r in board.game_anomalies(accepted).collect()}
+    assert found == {
+        "again": {"repeated_rows"}, "blank": {"repeated_rows"}, "late": {"missing_opening", "move_gaps"},
+        "tied": {"move_gaps"}, "full": {"overfull_column"}, "ends": {"multiple_conclusions"},
+    }
+
+
 def _components_brute(edges, nodes):
     parent = {n: n for n in nodes}
 
