@@ -52,6 +52,22 @@ def player_links(pairs: DataFrame) -> DataFrame:
     return met.filter("player_id <> other").select("player_id", "other").distinct()
 
 
+def _lowered_cores(links: DataFrame, linked: DataFrame) -> DataFrame:
+    """`linked` after one round: each core goes down to the largest k that k neighbours have at least.
+
+    The joins sort both sides. Sending every player's core to all tasks, round after
+    round, would pass it through the driver.
+    """
+    high_first = Window.partitionBy("player_id").orderBy(F.desc("value"))  # one row for each different value
+    values = linked.select(F.col("player_id").alias("other"), F.col("core").alias("value")).hint("merge")
+    near = links.join(values, "other").groupBy("player_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    reach = near.withColumn("k", F.least("value", F.sum("n").over(high_first)))
+    fewer = reach.groupBy("player_id").agg(F.max("k").alias("_k")).hint("merge")
+    return linked.join(fewer, "player_id").select(
+        "player_id", "links", F.least("core", "_k").alias("core"), (F.col("_k") < F.col("core")).alias("moved")
+    )
+
+
 def player_cores(pairs: DataFrame) -> DataFrame:
     """`player_id`, `core` and `links` of every known player.
 
@@ -64,17 +80,8 @@ def player_cores(pairs: DataFrame) -> DataFrame:
     counts = links.groupBy("player_id").agg(F.count(F.lit(1)).alias("links"))
     linked = counts.withColumn("core", F.col("links"))
     linked = written_table(linked, "cores")
-    high_first = Window.partitionBy("player_id").orderBy(F.desc("value"))  # one row for each different value
     while True:
-        values = linked.select(F.col("player_id").alias("other"), F.col("core").alias("_core"))
-        near = (
-            links.join(values, "other").join(linked.select("player_id", "core"), "player_id")
-            .groupBy("player_id", F.least("core", "_core").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        )
-        reach = near.withColumn("k", F.least("value", F.sum("n").over(high_first)))
-        fewer = reach.groupBy("player_id").agg(F.max("k").alias("_k"))
-        moved = linked.join(fewer, "player_id").select("player_id", "links", F.col("_k").alias("core"), (F.col("_k") < F.col("core")).alias("moved"))
-        moved = written_table(moved, "cores")
+        moved = written_table(_lowered_cores(links, linked), "cores")
         linked = moved.drop("moved")
         if moved.filter("moved").isEmpty():
             break
