@@ -1,6 +1,7 @@
 """Plans that keep memory, shuffles and the driver's share bounded on large tables."""
 
-from turnstats.operators import networks
+from tests.fixtures import moves_df
+from turnstats.operators import board, networks
 
 
 def _plan(df):
@@ -13,3 +14,8 @@ def test_rounds_of_cores_send_no_table_to_all_tasks(spark):
     lowered = networks._lowered_cores(links, linked)
     assert "Broadcast" not in _plan(lowered)
     assert {tuple(r) for r in lowered.collect()} == {("a", 1, 1, False), ("b", 1, 1, False)}
+
+
+def test_equal_rows_meet_before_they_are_counted(spark):
+    plan = _plan(board.duplicate_move_rows(moves_df(spark)))
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange"), plan
