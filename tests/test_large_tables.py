@@ -2,6 +2,7 @@
 
 from tests.fixtures import moves_df
 from turnstats.operators import board, networks
+from turnstats.plans import analytics
 
 
 def _plan(df):
@@ -19,3 +20,7 @@ def test_rounds_of_cores_send_no_table_to_all_tasks(spark):
 def test_equal_rows_meet_before_they_are_counted(spark):
     plan = _plan(board.duplicate_move_rows(moves_df(spark)))
     assert plan.rindex("HashAggregate") < plan.rindex("Exchange"), plan
+
+
+def test_training_reads_stored_openings(spark, sf0001):
+    assert "Exchange" not in _plan(analytics.outcome_from_opening_model(spark, sf0001))
