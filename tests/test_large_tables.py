@@ -1,6 +1,6 @@
 """Plans that keep memory, shuffles and the driver's share bounded on large tables."""
 
-from tests.fixtures import moves_df
+from tests.fixtures import LOAD_TS, moves_df
 from turnstats.operators import board, networks
 from turnstats.plans import analytics
 
@@ -24,3 +24,19 @@ def test_equal_rows_meet_before_they_are_counted(spark):
 
 def test_training_reads_stored_openings(spark, sf0001):
     assert "Exchange" not in _plan(analytics.outcome_from_opening_model(spark, sf0001))
+
+
+def test_only_unfinished_games_are_counted(spark):
+    made_up = [
+        ("1", "a", 1, 2, ""), ("1", "b", 2, 2, "win"),  # finished
+        ("2", "a", 1, 2, ""), ("2", "b", 2, 3, None), ("2", "b", 2, 3, None),  # no conclusion
+        ("3", None, None, 1, ""), ("3", "b", 4, 1, "draw"),  # no opening
+    ]
+    moves = spark.createDataFrame(
+        [(*row, LOAD_TS) for row in made_up],
+        "game_id STRING, player_id STRING, move_number INT, column_no INT, result STRING, create_timestamp TIMESTAMP",
+    )
+    found = board.unfinished_games(moves.repartition("game_id"))
+    whole_log = _plan(found).split("Window", 1)[1]
+    assert whole_log.count("Exchange") == 1 and "Aggregate" not in whole_log, whole_log
+    assert {tuple(r)[:4] for r in found.collect()} == {("2", 2, 2, 2), ("3", 1, 4, 1)}
