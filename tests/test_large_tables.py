@@ -1,7 +1,7 @@
 """Plans that keep memory, shuffles and the driver's share bounded on large tables."""
 
 from tests.fixtures import LOAD_TS, moves_df
-from turnstats.operators import board, networks
+from turnstats.operators import board, estimates, networks
 from turnstats.plans import analytics
 
 
@@ -40,3 +40,12 @@ def test_only_unfinished_games_are_counted(spark):
     whole_log = _plan(found).split("Window", 1)[1]
     assert whole_log.count("Exchange") == 1 and "Aggregate" not in whole_log, whole_log
     assert {tuple(r)[:4] for r in found.collect()} == {("2", 2, 2, 2), ("3", 1, 4, 1)}
+
+
+def test_players_meet_their_profiles_once(spark):
+    pairs = spark.createDataFrame([("1", "a"), ("2", "a"), ("2", None)], "game_id STRING, player_id STRING")
+    details = spark.createDataFrame([("a", "PT"), ("b", "JP")], "player_id STRING, nationality STRING")
+    found = estimates.approx_distinct_players(pairs, details)
+    plan = _plan(found)
+    assert "HashAggregate(keys=[player_id" in plan[plan.index("Join") :], plan
+    assert [tuple(r) for r in found.collect()] == [("PT", 1.0)]

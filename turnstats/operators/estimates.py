@@ -23,8 +23,12 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_distinct_players(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Estimated distinct players per nationality (groups exact, counts sketched)."""
-    joined = pairs.filter(F.col("player_id").isNotNull()).join(details.select("player_id", "nationality"), "player_id")
+    """Estimated distinct players per nationality (groups exact, counts sketched).
+
+    Each player meets their profiles once, however many games they played.
+    """
+    players = pairs.filter(F.col("player_id").isNotNull()).select("player_id").distinct()
+    joined = players.join(details.select("player_id", "nationality"), "player_id")
     return joined.groupBy("nationality").agg(
         F.approx_count_distinct("player_id", DISTINCT_RSD).cast("double").alias("players")
     )
