@@ -1,5 +1,7 @@
 """Plans that keep memory, shuffles and the driver's share bounded on large tables."""
 
+import pyarrow as pa
+
 from tests.fixtures import LOAD_TS, moves_df
 from turnstats.operators import board, estimates, networks
 from turnstats.plans import analytics
@@ -49,3 +51,12 @@ def test_players_meet_their_profiles_once(spark):
     plan = _plan(found)
     assert "HashAggregate(keys=[player_id" in plan[plan.index("Join") :], plan
     assert [tuple(r) for r in found.collect()] == [("PT", 1.0)]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat(cast(id % 10 AS STRING), 100000) AS text")
+    assert max(r.n for r in texts.mapInArrow(sizes, "n long").collect()) < 8 << 20
