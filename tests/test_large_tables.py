@@ -1,10 +1,12 @@
 """Plans that keep memory, shuffles and the driver's share bounded on large tables."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.fixtures import LOAD_TS, moves_df
 from turnstats.operators import board, estimates, networks
 from turnstats.plans import analytics
+from turnstats.session import tables_by_key
 
 
 def _plan(df):
@@ -60,3 +62,12 @@ def test_long_texts_reach_python_in_small_batches(spark):
 
     texts = spark.range(0, 200, 1, 1).selectExpr("repeat(cast(id % 10 AS STRING), 100000) AS text")
     assert max(r.n for r in texts.mapInArrow(sizes, "n long").collect()) < 8 << 20
+
+
+def test_tables_kept_by_key_join_without_moving_rows(spark):
+    rows = spark.range(100).select(F.col("id").alias("player"), (F.col("id") * 2).alias("n"))
+    with tables_by_key(spark, "player") as keep:
+        joined = keep(rows).hint("merge").join(keep(rows.withColumnRenamed("n", "m")), "player")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.filter("n = m").count() == 100

@@ -7,16 +7,23 @@ nobody else moved (a Newton step, from one join over the pairs that met). To get
 in tens of rounds instead of hundreds, the next strengths are the mix of the last few
 rounds whose remaining errors cancel best (Anderson acceleration); for that, only a
 small matrix of sums reaches the driver.
+
+Players are numbered once, and all tables of the rounds lie by that number. So a round
+moves each pair once to its second player and sums back to the players, and writes only
+its own two numbers for each player.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstats.operators.outcomes import two_player_decided
-from turnstats.session import written_table
+from turnstats.session import tables_by_key, written_table
 
 REMEMBERED = 8  # rounds that are mixed
 
@@ -39,14 +46,24 @@ def scored_pairs(pairs: DataFrame, decided: DataFrame) -> DataFrame:
     )
 
 
-def _per_player(met: DataFrame, **columns: tuple[str, str]) -> DataFrame:
-    """Sums over all pairs of each player. `columns`: for each sum, the column of player a and that of player b."""
-    sides = [
-        F.struct(F.col(player).alias("player_id"), *[F.col(c[i]).alias(name) for name, c in columns.items()])
-        for i, player in enumerate(("player_a", "player_b"))
+def _per_player(met: DataFrame, key: str, sides: tuple[str, str], **columns: tuple[str, str]) -> DataFrame:
+    """Sums over all pairs of each player, who is called `key`. `columns`: for each sum, its column on either side."""
+    parts = [
+        F.struct(F.col(player).alias(key), *[F.col(c[i]).alias(name) for name, c in columns.items()])
+        for i, player in enumerate(sides)
     ]
-    rows = met.select(F.explode(F.array(*sides)).alias("s")).select("s.*")
-    return rows.groupBy("player_id").agg(*[F.sum(name).alias(name) for name in columns])
+    rows = met.select(F.explode(F.array(*parts)).alias("s")).select("s.*")
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("opponents"), *[F.sum(name).alias(name) for name in columns])
+
+
+def _numbered_pairs(met: DataFrame, players: DataFrame) -> DataFrame:
+    """`player`, `other` and `games` of each pair, by number; `player` is the one with more opponents.
+
+    The sums of busy players are then small before they are moved.
+    """
+    a, b = (players.select(F.col("player_id").alias(f"player_{x}"), F.struct("opponents", "player").alias(x)) for x in "ab")
+    both = met.join(a, "player_a").join(b, "player_b")
+    return both.select(F.greatest("a", "b")["player"].alias("player"), F.least("a", "b")["player"].alias("other"), "games")
 
 
 def player_strengths(pairs: DataFrame, decided: DataFrame, tolerance: float = 1e-10) -> DataFrame:
@@ -57,42 +74,52 @@ def player_strengths(pairs: DataFrame, decided: DataFrame, tolerance: float = 1e
     work stops when no strength changes by more than `tolerance`, relatively.
     """
     met = written_table(scored_pairs(pairs, decided), "player-pairs")
-    totals = _per_player(met, games=("games", "games"), score=("a_score", "b_score"))
-    none = F.array().cast("array<double>")
-    state = written_table(totals.select("*", F.lit(0.0).alias("log"), none.alias("next"), none.alias("off")), "strengths")
-    best = float("inf")
-    while True:
-        now = state.select("player_id", F.exp("log").alias("p"))
-        joined = met.join(now.toDF("player_a", "_a"), "player_a").join(now.toDF("player_b", "_b"), "player_b")
-        rate = F.col("games") / (F.col("_a") + F.col("_b"))
-        shares = joined.select(
-            "player_a", "player_b", rate.alias("rate"), (rate * F.col("_a") * F.col("_b") / (F.col("_a") + F.col("_b"))).alias("bend")
+    totals = _per_player(met, "player_id", ("player_a", "player_b"), games=("games", "games"), score=("a_score", "b_score"))
+    players = written_table(totals.withColumn("player", F.monotonically_increasing_id()), "players")
+    with tables_by_key(met.sparkSession, "player") as keep:
+        logs = _balanced_logs(
+            keep(_numbered_pairs(met, players).repartition("player")), keep(players.select("player", "score").repartition("player")),
+            tolerance, keep,
         )
-        sums = _per_player(shares, rate=("rate", "rate"), bend=("bend", "bend"))
+        found = players.join(logs, "player").select("player_id", F.exp("log").alias("strength"), "games")
+        return written_table(found, "strengths")
+
+
+def _balanced_logs(met: DataFrame, scores: DataFrame, tolerance: float, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`player` and `log` of the strength at which the scores balance. `keep` writes a table by player."""
+    now, rounds, best = keep(scores.select("player", F.lit(0.0).alias("log"))), [], float("inf")
+    while True:
+        p = now.select("player", F.exp("log").alias("p"))
+        sent = met.join(p, "player").select(F.col("other").alias("player"), F.col("player").alias("other"), "games", F.col("p").alias("_p"))
+        both = F.col("p") + F.col("_p")
+        rate = F.col("games") / both
+        shares = sent.join(p, "player").select("player", "other", rate.alias("rate"), (rate * F.col("p") * F.col("_p") / both).alias("bend"))
+        sums = _per_player(shares, "player", ("player", "other"), rate=("rate", "rate"), bend=("bend", "bend"))
         p = F.exp("log")
         surplus = F.col("score") + 1 - p * F.col("rate") - 2 * p / (p + 1)
         step = surplus / (F.col("bend") + 2 * p / (p + 1) ** 2)
         step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step))
-        moved = state.join(sums, "player_id").select(
-            "player_id", "games", "score",
-            F.slice(F.concat(F.array(F.col("log") + step), "next"), 1, REMEMBERED).alias("next"),
-            F.slice(F.concat(F.array(step), "off"), 1, REMEMBERED).alias("off"),
-        )
-        moved = written_table(moved, "strengths")
-        sums = moved.agg(
-            F.max(F.abs(F.get("off", F.lit(0)))),
-            *[F.sum(F.get("off", F.lit(i)) * F.get("off", F.lit(j))) for i in range(REMEMBERED) for j in range(i + 1)],
+        moved = keep(scores.join(now, "player").join(sums, "player").select("player", (F.col("log") + step).alias("next"), step.alias("off")))
+        rounds = [moved, *rounds][:REMEMBERED]
+        history = _side_by_side(rounds)
+        sums = history.agg(
+            F.max(F.abs("off_0")), *[F.sum(F.col(f"off_{i}") * F.col(f"off_{j}")) for i in range(len(rounds)) for j in range(i + 1)]
         ).first()
         furthest = sums[0] or 0.0
         if furthest < tolerance:
-            return moved.select("player_id", F.exp(F.get("next", F.lit(0))).alias("strength"), "games")
-        weights = _mix([s for s in sums[1:] if s is not None]) if furthest < 100 * best else [1.0]
+            return moved.select("player", F.col("next").alias("log"))
+        if furthest >= 100 * best:
+            rounds = rounds[:1]
+        weights = _mix(list(sums[1:])) if len(rounds) > 1 else [1.0]
         best = min(best, furthest)
-        mixed = sum(F.lit(w) * F.col("next")[i] for i, w in enumerate(weights))
-        keep = len(weights)
-        state = moved.select(
-            "player_id", "games", "score", mixed.alias("log"), F.slice("next", 1, keep).alias("next"), F.slice("off", 1, keep).alias("off")
-        )
+        mixed = sum(F.lit(w) * F.col(f"next_{i}") for i, w in enumerate(weights))
+        now = keep(_side_by_side(rounds).select("player", mixed.alias("log")))
+
+
+def _side_by_side(rounds: list[DataFrame]) -> DataFrame:
+    """One row per player with `next_0`, `off_0` of the latest round, `next_1`, `off_1` of the one before, and so on."""
+    named = [r.select("player", F.col("next").alias(f"next_{i}"), F.col("off").alias(f"off_{i}")) for i, r in enumerate(rounds)]
+    return reduce(lambda left, right: left.join(right, "player"), named)
 
 
 def _mix(products: list[float]) -> list[float]:
