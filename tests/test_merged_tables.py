@@ -28,3 +28,13 @@ def test_profiles_merged_feed_by_feed(spark, sf0001):
     current = profiles.latest_profiles(records)
     assert rows(merged_tables.current_profiles(records, pages, 7).select(*current.columns)) == rows(current)
     assert rows(merged_tables.profile_history(records, pages, 7)) == rows(profiles.merge_profile_history(None, records))
+
+
+def test_new_moves_meet_the_known_ones_where_they_lie(spark):
+    accepted = quality.accepted_moves(moves_df(spark))
+    by_game = spark.createDataFrame(accepted.collect(), accepted.schema).repartition("game_id")
+    known = spark.createDataFrame(accepted.limit(1).collect(), accepted.schema)
+    fresh = board.unseen_moves(known, by_game)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2, plan  # one for each table
+    assert rows(fresh) == rows(board.dedup_moves(accepted).join(known, list(board.MOVE_KEY), "left_anti").select(*fresh.columns))

@@ -50,9 +50,7 @@ def distinct_moves(accepted: DataFrame, staged: DataFrame, at_once: int = LOADS_
     the table already has came earlier, so what is written is never written again."""
     spark, parts = accepted.sparkSession, []
     for load in in_load_order(accepted, staged, at_once):
-        moves = board.dedup_moves(load)
-        if parts:
-            moves = board.unseen_moves(spark.read.parquet(*parts), moves)
+        moves = board.unseen_moves(spark.read.parquet(*parts), load) if parts else board.dedup_moves(load)
         path = scratch_path(spark, "distinct-moves")
         moves.write.parquet(path)
         parts.append(path)
